@@ -80,7 +80,7 @@ def format_regex(fmt: str) -> tuple[str, list[str]]:
     problem = validate_format(fmt)
     if problem is not None:
         raise UnsupportedFormat(f"date format {fmt!r}: {problem}")
-    parts = ["(?i)^("]
+    parts = []
     order: list[str] = []
     for kind, value in _tokens(fmt):
         if kind == "directive":
@@ -90,54 +90,81 @@ def format_regex(fmt: str) -> tuple[str, list[str]]:
             parts.append(r"\s+")
         else:
             parts.append(re.escape(value))
-    parts.append(")")
-    # Collapse runs of whitespace patterns the way strptime does.
+    # Runs of whitespace in a format match any run of whitespace, as in strptime.
     pattern = re.sub(r"(\\s\+)+", r"\\s+", "".join(parts))
     return pattern, order
 
 
-def strptime_column(text: Column, fmt: str) -> Column:
-    """Parse text with one literal strptime format into TIMESTAMP_NTZ; null on failure.
+# Canonical field order of a parsed time: 4-digit year, 2-digit year, month,
+# day, hour, minute, second, then whatever text follows the first match.
+_CANONICAL = ["Y", "y", "m", "d", "H", "M", "S"]
+_SENTINEL = "\u0001"
+
+
+def canonical_fields(text: Column, fmt: str) -> Column:
+    """Text rewritten to 'SENTINEL|Y|y|m|d|H|M|S|rest' when the format matches its start.
 
-    The first match of the pattern must cover the whole text, as in strptime,
-    so surrounding spaces or trailing text give null.
+    The pattern is followed by (.*), so the regex engine takes the first match
+    of the format itself, as strptime does; the time is valid only when the
+    rest is empty. Text that does not match stays unchanged (no sentinel).
     """
     pattern, order = format_regex(fmt)
-    whole = F.regexp_extract(text, pattern, 1)
-    matched = text.isNotNull() & (F.length(whole) == F.length(text)) & (F.length(text) > 0)
-
-    def field(letter: str, default: int) -> Column:
-        if letter not in order:
-            return F.lit(default)
-        return F.regexp_extract(text, pattern, order.index(letter) + 2).try_cast("int")
-
-    if "y" in order:
-        yy = field("y", 0)
-        year = F.when(yy <= 68, yy + 2000).otherwise(yy + 1900)
-    else:
-        year = field("Y", 1900)
-    second = field("S", 0)
-    parsed = F.try_make_timestamp_ntz(
-        year, field("m", 1), field("d", 1), field("H", 0), field("M", 0), second
+    refs = []
+    for letter in _CANONICAL:
+        refs.append("$" + str(order.index(letter) + 1) if letter in order else "")
+    refs.append("$" + str(len(order) + 1))
+    replacement = _SENTINEL + "|" + "|".join(refs)
+    return F.regexp_replace(text, F.lit("(?is)^" + pattern + "(.*)$"), F.lit(replacement))
+
+
+def time_from_canonical(fields: Column) -> Column:
+    """TIMESTAMP_NTZ from canonical_fields output; null when unmatched or impossible."""
+    parts = F.split(fields, "\\|", -1)
+
+    def part(i: int) -> Column:
+        return F.try_element_at(parts, F.lit(i + 2)).try_cast("int")
+
+    yy = part(1)
+    year = (
+        F.when(F.try_element_at(parts, F.lit(2)) != "", part(0))
+        .when(F.try_element_at(parts, F.lit(3)) != "", F.when(yy <= 68, yy + 2000).otherwise(yy + 1900))
+        .otherwise(F.lit(1900))
     )
-    # strptime refuses leap seconds and year 0, which make_timestamp would roll over.
+
+    def or_default(i: int, default: int) -> Column:
+        return F.when(F.try_element_at(parts, F.lit(i + 2)) != "", part(i)).otherwise(F.lit(default))
+
+    month, day = or_default(2, 1), or_default(3, 1)
+    hour, minute, second = or_default(4, 0), or_default(5, 0), or_default(6, 0)
+    matched = (
+        (F.try_element_at(parts, F.lit(1)) == F.lit(_SENTINEL))
+        & (F.size(parts) == 9)
+        & (F.try_element_at(parts, F.lit(9)) == "")
+    )
+    parsed = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
+    # strptime refuses leap seconds and year 0, which make_timestamp would accept.
     return F.when(matched & (second < 60) & (year >= 1), parsed)
 
 
+def strptime_column(text: Column, fmt: str) -> Column:
+    """Parse text with one literal strptime format into TIMESTAMP_NTZ; null on failure."""
+    return time_from_canonical(canonical_fields(text, fmt))
+
+
 def parse_with_formats(text: Column, format_col: Column, formats: list[str]) -> Column:
-    """Parse text with the per-row format in format_col, one branch per distinct format.
+    """Parse text with the per-row format in format_col.
 
     formats lists the distinct formats that can occur (from the catalog plus the
-    fallback); formats that cannot be parsed give null times.
+    fallback). One rewrite branch per format picks the fields out; a single
+    shared tail assembles the time. Formats that cannot be parsed give null.
     """
-    result = None
+    fields = None
     for fmt in sorted(set(f for f in formats if f is not None)):
         if validate_format(fmt) is not None:
             continue
-        branch_cond = format_col == F.lit(fmt)
-        branch_val = strptime_column(text, fmt)
-        result = (F.when(branch_cond, branch_val) if result is None
-                  else result.when(branch_cond, branch_val))
-    if result is None:
+        cond = format_col == F.lit(fmt)
+        val = canonical_fields(text, fmt)
+        fields = F.when(cond, val) if fields is None else fields.when(cond, val)
+    if fields is None:
         return F.lit(None).cast("timestamp_ntz")
-    return result
+    return time_from_canonical(fields)

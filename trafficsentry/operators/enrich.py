@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 REPORT_COLUMNS = ["Id", "UID", "Type", "IdPlan", "TurnOn", "Hacked", "Traffic"]
 
-# The largest plan table that is broadcast; a tariff catalog has few rows.
-MAX_PLAN_ROWS = 100_000
-
 
 def party_ids(df: DataFrame) -> DataFrame:
     """A client-type table's ids as UID: its UID column, else its Id column."""
@@ -54,11 +51,12 @@ def subscriber_directory(subscribers: DataFrame, accounts: DataFrame) -> DataFra
 
 
 def plan_states(plans: DataFrame) -> DataFrame:
-    """Plan id and whether the plan is switched on, broadcast after a size check."""
-    states = plans.select(F.col("Id").cast("int").alias("IdPlan"), F.col("Enabled").alias("TurnOn"))
-    if plans.limit(MAX_PLAN_ROWS + 1).count() <= MAX_PLAN_ROWS:
-        return F.broadcast(states)
-    return states
+    """Plan id and whether the plan is switched on.
+
+    The plan table is small; the planner broadcasts it from its file size or,
+    under adaptive execution, from its measured shuffle size.
+    """
+    return plans.select(F.col("Id").cast("int").alias("IdPlan"), F.col("Enabled").alias("TurnOn"))
 
 
 def report_directory(subscribers: DataFrame, accounts: DataFrame, plans: DataFrame,

@@ -28,16 +28,24 @@ def hourly_rollup(clean: DataFrame) -> DataFrame:
 
     Bytes count toward the start hour; a repeated line counts each time; TurnOn
     is the group's earliest start. Partial aggregation runs before the shuffle.
+    Lines without a parsed start time are dropped by a test on the aggregate
+    (count of start times > 0) rather than a row filter: a filter on the parsed
+    time would be pushed below the projection and parse every line twice.
     """
+    keyed = clean.where(
+        F.col("IdSession").isNotNull() & F.col("IdSubscriber").isNotNull() & F.col("IdPSX").isNotNull()
+    )
     return (
-        with_hour(keep_attributable(clean))
+        with_hour(keyed)
         .groupBy(*GROUP_KEYS)
         .agg(
             F.min("TurnOn").alias("TurnOn"),
             F.sum("Traffic").alias("Traffic"),
             F.sum("UpTx").alias("UpTx"),
             F.sum("DownTx").alias("DownTx"),
+            F.count("TurnOn").alias("_timed"),
         )
+        .where(F.col("_timed") > 0)
         .select(*ROLLUP_COLUMNS)
     )
 

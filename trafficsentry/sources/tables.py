@@ -55,8 +55,8 @@ class SwitchCatalog:
 
     @classmethod
     def from_frame(cls, psx_attrs: DataFrame) -> "SwitchCatalog":
-        rows = psx_attrs.limit(MAX_CATALOG_ROWS + 1).count()
-        if rows > MAX_CATALOG_ROWS:
+        entries = psx_attrs.select("Id", "PSX", "Delimiter", "DateFormat").limit(MAX_CATALOG_ROWS + 1).collect()
+        if len(entries) > MAX_CATALOG_ROWS:
             raise ValueError(f"switch catalog has more than {MAX_CATALOG_ROWS} rows")
         by_code = (
             psx_attrs.where(F.col("PSX").isNotNull())
@@ -69,9 +69,8 @@ class SwitchCatalog:
                 F.col("e.DateFormat").alias("DateFormat"),
             )
         )
-        dialects = psx_attrs.select("DateFormat", "Delimiter").distinct().collect()
-        formats = sorted({r.DateFormat for r in dialects if r.DateFormat is not None} | {DEFAULT_DATE_FORMAT})
-        delimiters = sorted({r.Delimiter for r in dialects if r.Delimiter is not None} | {DEFAULT_DELIMITER})
+        formats = sorted({r.DateFormat for r in entries if r.DateFormat is not None} | {DEFAULT_DATE_FORMAT})
+        delimiters = sorted({r.Delimiter for r in entries if r.Delimiter is not None} | {DEFAULT_DELIMITER})
         return cls(F.broadcast(by_code), formats, delimiters)
 
     def resolve(self, df: DataFrame, code_col: str = "psx_code") -> DataFrame:
