@@ -14,4 +14,14 @@ def run(folder: str, sql: str):
     for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return Rows(names, [dict(zip(names, r)) for r in cur.fetchall()])
+
+
+class Rows(list):
+    """Result rows as dicts, with the column names in order."""
+
+    def __init__(self, columns, rows):
+        super().__init__(rows)
+        self.columns = columns

@@ -157,8 +157,10 @@ def byte_conservation_check(spark: SparkSession, folder: str) -> DataFrame:
             F.sum("Traffic").alias("traffic_in"),
             F.count_if(kept).alias("lines_kept"),
             F.sum(F.when(kept, F.col("Traffic")).otherwise(F.lit(0.0))).alias("traffic_kept"),
+            # traffic_in - traffic_kept, summed over the dropped lines directly: the
+            # difference of two large sums would lose the small part to rounding.
+            F.sum(F.when(kept, F.lit(0.0)).otherwise(F.col("Traffic"))).alias("traffic_dropped"),
         )
-        .withColumn("traffic_dropped", F.col("traffic_in") - F.col("traffic_kept"))
     )
 
 
