@@ -117,46 +117,57 @@ def canonical_fields(text: Column, fmt: str) -> Column:
     return F.regexp_replace(text, F.lit("(?is)^" + pattern + "(.*)$"), F.lit(replacement))
 
 
-def time_from_canonical(fields: Column) -> Column:
-    """TIMESTAMP_NTZ from canonical_fields output; null when unmatched or impossible."""
-    parts = F.split(fields, "\\|", -1)
+def canonical_parts(fields: Column) -> Column:
+    """canonical_fields output split into its nine parts."""
+    return F.split(fields, "\\|", -1)
+
+
+def time_from_parts(parts: Column) -> Column:
+    """TIMESTAMP_NTZ from canonical_parts output; null when unmatched or impossible."""
+
+    def text(i: int) -> Column:
+        return F.try_element_at(parts, F.lit(i + 2))
 
     def part(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i + 2)).try_cast("int")
+        return text(i).try_cast("int")
 
     yy = part(1)
     year = (
-        F.when(F.try_element_at(parts, F.lit(2)) != "", part(0))
-        .when(F.try_element_at(parts, F.lit(3)) != "", F.when(yy <= 68, yy + 2000).otherwise(yy + 1900))
+        F.when(text(0) != "", part(0))
+        .when(text(1) != "", F.when(yy <= 68, yy + 2000).otherwise(yy + 1900))
         .otherwise(F.lit(1900))
     )
 
     def or_default(i: int, default: int) -> Column:
-        return F.when(F.try_element_at(parts, F.lit(i + 2)) != "", part(i)).otherwise(F.lit(default))
+        return F.when(text(i) != "", part(i)).otherwise(F.lit(default))
 
     month, day = or_default(2, 1), or_default(3, 1)
     hour, minute, second = or_default(4, 0), or_default(5, 0), or_default(6, 0)
     matched = (
         (F.try_element_at(parts, F.lit(1)) == F.lit(_SENTINEL))
         & (F.size(parts) == 9)
-        & (F.try_element_at(parts, F.lit(9)) == "")
+        & (text(7) == "")
     )
     parsed = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
     # strptime refuses leap seconds and year 0, which make_timestamp would accept.
     return F.when(matched & (second < 60) & (year >= 1), parsed)
 
 
+def time_from_canonical(fields: Column) -> Column:
+    """TIMESTAMP_NTZ from canonical_fields output; null when unmatched or impossible."""
+    return time_from_parts(canonical_parts(fields))
+
+
 def strptime_column(text: Column, fmt: str) -> Column:
     """Parse text with one literal strptime format into TIMESTAMP_NTZ; null on failure."""
     return time_from_canonical(canonical_fields(text, fmt))
 
 
-def parse_with_formats(text: Column, format_col: Column, formats: list[str]) -> Column:
-    """Parse text with the per-row format in format_col.
+def fields_with_formats(text: Column, format_col: Column, formats: list[str]) -> Column:
+    """canonical_fields of text under the per-row format in format_col.
 
     formats lists the distinct formats that can occur (from the catalog plus the
-    fallback). One rewrite branch per format picks the fields out; a single
-    shared tail assembles the time. Formats that cannot be parsed give null.
+    fallback), one rewrite branch each; unparseable formats give null.
     """
     fields = None
     for fmt in sorted(set(f for f in formats if f is not None)):
@@ -166,5 +177,27 @@ def parse_with_formats(text: Column, format_col: Column, formats: list[str]) ->
         val = canonical_fields(text, fmt)
         fields = F.when(cond, val) if fields is None else fields.when(cond, val)
     if fields is None:
-        return F.lit(None).cast("timestamp_ntz")
-    return time_from_canonical(fields)
+        return F.lit(None).cast("string")
+    return fields
+
+
+def parse_with_formats(text: Column, format_col: Column, formats: list[str]) -> Column:
+    """Parse text with the per-row format in format_col (a single expression).
+
+    Jobs over large tables use with_parsed_time instead, which keeps the
+    rewrite in its own column so it appears once in the plan.
+    """
+    return time_from_canonical(fields_with_formats(text, format_col, formats))
+
+
+def with_parsed_time(df, text_col: str, format_col: str, formats: list[str], out_col: str):
+    """df with out_col = text_col parsed under the per-row format in format_col.
+
+    The rewrite and its split are separate columns, so the regular expressions
+    appear once in the plan however often the assembly refers to the parts.
+    """
+    return (
+        df.withColumn("_ts_parts", canonical_parts(fields_with_formats(F.col(text_col), F.col(format_col), formats)))
+        .withColumn(out_col, time_from_parts(F.col("_ts_parts")))
+        .drop("_ts_parts")
+    )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trafficsentry.functions import byte_count, parse_with_formats, switch_code
+from trafficsentry.functions import byte_count, switch_code
+from trafficsentry.functions.strptime import with_parsed_time
 from trafficsentry.sources.tables import SwitchCatalog
 
 CLEAN_COLUMNS = [
@@ -19,6 +20,22 @@ def tag_switch(lines: DataFrame, catalog: SwitchCatalog) -> DataFrame:
     return catalog.resolve(lines.withColumn("psx_code", switch_code(F.col("file_name"))))
 
 
+def spread_for_parsing(lines: DataFrame) -> DataFrame:
+    """Spread lines over all cores when the scan yields fewer splits than cores.
+
+    Parsing is CPU-bound and a file with few row groups reads as few
+    partitions. The lines are hash-partitioned on (IdSession, IdSubscriber):
+    no sort is needed, and since those are group keys of the hourly rollup,
+    its aggregation reuses this partitioning instead of shuffling again.
+    Large inputs already have many splits and are left as they are; the split
+    count comes from planning, not from a job.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores, "IdSession", "IdSubscriber")
+    return lines
+
+
 def clean_session_records(records: DataFrame, catalog: SwitchCatalog, keep_raw: bool = False) -> DataFrame:
     """One row per session line with its switch, parsed start time and numeric bytes.
 
@@ -27,9 +44,9 @@ def clean_session_records(records: DataFrame, catalog: SwitchCatalog, keep_raw:
     texts, 0 for junk; Traffic is their sum. With keep_raw the raw byte texts
     stay as RawUpTx and RawDownTx.
     """
-    tagged = tag_switch(records, catalog)
+    tagged = tag_switch(spread_for_parsing(records), catalog)
     out = (
-        tagged.withColumn("TurnOn", parse_with_formats(F.col("StartSession"), F.col("DateFormat"), catalog.formats))
+        with_parsed_time(tagged, "StartSession", "DateFormat", catalog.formats, "TurnOn")
         .withColumn("RawUpTx", F.col("UpTx"))
         .withColumn("RawDownTx", F.col("DownTx"))
         .withColumn("UpTx", byte_count(F.col("RawUpTx")))

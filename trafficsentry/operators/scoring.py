@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from trafficsentry import DEFAULT_MIN_STREAK, DEFAULT_THRESHOLD
 from trafficsentry.functions import hour_number, safe_ratio
-from trafficsentry.session import reliable_checkpoint
+from trafficsentry.session import materialize
 
 SCORED_COLUMNS = [
     "IdSession", "IdSubscriber", "hour", "IdPSX", "TurnOn", "Traffic", "UpTx", "DownTx",
@@ -81,15 +81,16 @@ def hour_streaks(flagged: DataFrame) -> DataFrame:
     )
 
 
-def with_streaks(flagged: DataFrame, materialize: bool = True) -> DataFrame:
+def with_streaks(flagged: DataFrame, cut_lineage: bool = True) -> DataFrame:
     """Add hour_diff and streak to flagged hourly groups.
 
     The groups feed both the per-hour summary and the join back; with
-    materialize they are first written to the shared checkpoint folder so the
+    materialize they are first written as a table in the shared checkpoint
+    folder, so the
     lines behind them are read, parsed and shuffled once.
     """
-    if materialize:
-        flagged = reliable_checkpoint(flagged)
+    if cut_lineage:
+        flagged = materialize(flagged, "scored-groups")
     hs = hour_streaks(flagged)
     joined = flagged.join(hs, ["IdSubscriber", "hour"], "inner")
     is_first = (F.col("IdSession") == F.col("first_session")) & (F.col("IdPSX") == F.col("first_psx"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit the jobs: adaptive execution re-plans joins from runtime
@@ -40,3 +42,16 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise df in the shared checkpoint folder and cut its lineage."""
     checkpoint_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write df as a Parquet table under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like checkpoint() does, and the columnar copy is
+    cheaper to write and to scan than checkpointed rows. Each call writes a new
+    folder; a lost executor re-reads the files instead of recomputing inputs.
+    """
+    base = checkpoint_folder(df.sparkSession).rstrip("/")
+    path = f"{base}/tables/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -44,7 +44,9 @@ class SwitchCatalog:
     """The switch catalog, keyed by switch code, ready to join to session lines.
 
     table has one row per code: PSX, IdPSX, Delimiter, DateFormat. A code listed
-    twice keeps its smallest Id (the catalog check reports such codes).
+    twice keeps its smallest Id (the catalog check reports such codes). The
+    catalog is collected once (its size is checked) and joined as a broadcast
+    local table, so no job reads it again.
     formats and delimiters are the distinct values that lines can be read with,
     fallbacks included.
     """
@@ -58,16 +60,13 @@ class SwitchCatalog:
         entries = psx_attrs.select("Id", "PSX", "Delimiter", "DateFormat").limit(MAX_CATALOG_ROWS + 1).collect()
         if len(entries) > MAX_CATALOG_ROWS:
             raise ValueError(f"switch catalog has more than {MAX_CATALOG_ROWS} rows")
-        by_code = (
-            psx_attrs.where(F.col("PSX").isNotNull())
-            .groupBy("PSX")
-            .agg(F.min_by(F.struct("Id", "Delimiter", "DateFormat"), F.col("Id")).alias("e"))
-            .select(
-                "PSX",
-                F.col("e.Id").cast("int").alias("IdPSX"),
-                F.col("e.Delimiter").alias("Delimiter"),
-                F.col("e.DateFormat").alias("DateFormat"),
-            )
+        first: dict[str, object] = {}
+        for r in sorted((r for r in entries if r.PSX is not None and r.Id is not None), key=lambda r: r.Id):
+            first.setdefault(r.PSX, r)
+        spark = psx_attrs.sparkSession
+        by_code = spark.createDataFrame(
+            [(r.PSX, int(r.Id), r.Delimiter, r.DateFormat) for r in first.values()],
+            "PSX string, IdPSX int, Delimiter string, DateFormat string",
         )
         formats = sorted({r.DateFormat for r in entries if r.DateFormat is not None} | {DEFAULT_DATE_FORMAT})
         delimiters = sorted({r.Delimiter for r in entries if r.Delimiter is not None} | {DEFAULT_DELIMITER})
