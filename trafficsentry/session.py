@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +25,9 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def checkpoint_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (spark.checkpoint.dir), set on the context.
 
-    Raises when the session names none: lineage is cut only in a folder that
-    every executor can reach.
+    On a cluster it raises when the session names none: lineage is cut only in
+    a folder that every executor can reach. A local session without one gets a
+    fresh temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -33,7 +35,10 @@ def checkpoint_folder(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder shared by the cluster")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder shared by the cluster")
+        # A single-machine session: its own temporary folder is shared by all its tasks.
+        configured = tempfile.mkdtemp(prefix="trafficsentry-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
