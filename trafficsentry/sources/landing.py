@@ -19,13 +19,15 @@ SESSION_FIELDS = ["IdSession", "IdSubscriber", "StartSession", "UpTx", "DownTx"]
 DIMENSION_FILES = ["psxattrs.csv", "subscribers.csv"]
 
 
-def read_landing_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+def read_landing_lines(spark: SparkSession, paths: list[str] | str, glob: str | None = None) -> DataFrame:
     """Raw lines of landing files as (file_name, line_no, line), line_no from 1.
 
     Each file is read whole (files are small) and split into lines, so the
     line numbers are exact. A trailing line break adds no empty last line.
+    glob filters the file names of a folder (e.g. '*.{csv,txt}').
     """
-    files = spark.read.text(paths, wholetext=True).select(
+    reader = spark.read.option("pathGlobFilter", glob) if glob else spark.read
+    files = reader.text(paths, wholetext=True).select(
         F.col("_metadata.file_name").alias("file_name"), F.col("value")
     )
     lines = files.select(
