@@ -12,6 +12,8 @@ import pandas as pd
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return None

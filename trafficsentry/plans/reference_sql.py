@@ -18,10 +18,23 @@ def statement_names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != SHARED_VIEWS)
 
 
+INPUT_VIEW = "session_input AS (SELECT file_name, IdSession, IdSubscriber, StartSession, UpTx, DownTx FROM session_records)"
+
+
 def reference_sql(name: str) -> str:
+    """The full statement for one job.
+
+    A statement whose first line is '-- input: <view>' feeds the shared views
+    from that view instead of session_records.
+    """
     views = (SQL_DIR / f"{SHARED_VIEWS}.sql").read_text()
-    views = "\n".join(line for line in views.splitlines() if not line.lstrip().startswith("--"))
     body = (SQL_DIR / f"{name}.sql").read_text().strip()
+    first = body.splitlines()[0] if body else ""
+    if first.startswith("-- input:"):
+        source = first.split(":", 1)[1].strip()
+        views = views.replace(INPUT_VIEW, INPUT_VIEW.replace("FROM session_records)", f"FROM {source})"))
+    views = "\n".join(line for line in views.splitlines() if not line.lstrip().startswith("--"))
+    body = "\n".join(line for line in body.splitlines() if not line.lstrip().startswith("--")).strip()
     if body.upper().startswith("WITH "):
         return f"WITH {views.strip()},\n{body[5:]}\n"
     return f"WITH {views.strip()}\n{body}\n"
