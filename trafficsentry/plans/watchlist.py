@@ -38,6 +38,15 @@ def watchlist_series(spark: SparkSession, folder: str) -> DataFrame:
     return listed_scored(SessionTables(spark, folder)).select(*SERIES_COLUMNS)
 
 
+def order_series(series: DataFrame) -> DataFrame:
+    """Series rows in chart order: by subscriber, then hour, session and switch.
+
+    A global sort range-partitions on the whole order, so a subscriber with a
+    very long series spreads over several partitions instead of one.
+    """
+    return series.orderBy("IdSubscriber", "hour", "IdSession", "IdPSX")
+
+
 def watchlist_missing(spark: SparkSession, folder: str) -> DataFrame:
     """Listed subscribers without a single usable session line."""
     tables = SessionTables(spark, folder)
