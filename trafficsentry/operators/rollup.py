@@ -23,7 +23,7 @@ def with_hour(df: DataFrame, ts_col: str = "TurnOn") -> DataFrame:
     return df.withColumn("hour", truncate_to_hour(F.col(ts_col)))
 
 
-def hourly_rollup(clean: DataFrame) -> DataFrame:
+def hourly_rollup(clean: DataFrame, counted: F.Column | None = None) -> DataFrame:
     """One row per (IdSession, IdSubscriber, hour, IdPSX) with summed bytes.
 
     Bytes count toward the start hour; a repeated line counts each time; TurnOn
@@ -31,19 +31,23 @@ def hourly_rollup(clean: DataFrame) -> DataFrame:
     Lines without a parsed start time are dropped by a test on the aggregate
     (count of start times > 0) rather than a row filter: a filter on the parsed
     time would be pushed below the projection and parse every line twice.
+    With counted, only lines where it is true contribute, and groups without
+    such a line are dropped, again without a row filter.
     """
     keyed = clean.where(
         F.col("IdSession").isNotNull() & F.col("IdSubscriber").isNotNull() & F.col("IdPSX").isNotNull()
     )
+    use = F.col("TurnOn").isNotNull() if counted is None else (F.col("TurnOn").isNotNull() & counted)
+    only = lambda c: F.when(use, F.col(c))
     return (
         with_hour(keyed)
         .groupBy(*GROUP_KEYS)
         .agg(
-            F.min("TurnOn").alias("TurnOn"),
-            F.sum("Traffic").alias("Traffic"),
-            F.sum("UpTx").alias("UpTx"),
-            F.sum("DownTx").alias("DownTx"),
-            F.count("TurnOn").alias("_timed"),
+            F.min(only("TurnOn")).alias("TurnOn"),
+            F.sum(only("Traffic")).alias("Traffic"),
+            F.sum(only("UpTx")).alias("UpTx"),
+            F.sum(only("DownTx")).alias("DownTx"),
+            F.count_if(use).alias("_timed"),
         )
         .where(F.col("_timed") > 0)
         .select(*ROLLUP_COLUMNS)

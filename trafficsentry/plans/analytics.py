@@ -120,13 +120,24 @@ def switch_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def switch_load(clean_lines: DataFrame) -> DataFrame:
+    """Per (IdPSX, hour): lines, distinct sessions and subscribers, bytes.
+
+    Lines without a parsed time fall into a null hour group that a test on the
+    aggregate drops (a row filter on the time would parse every line twice).
+    """
     from trafficsentry.functions import truncate_to_hour
-    lines = clean_lines.where(F.col("IdPSX").isNotNull() & F.col("TurnOn").isNotNull())
-    return lines.groupBy("IdPSX", truncate_to_hour(F.col("TurnOn")).alias("hour")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("IdSession").alias("sessions"),
-        F.count_distinct("IdSubscriber").alias("subscribers"),
-        F.sum("UpTx").alias("UpTx"), F.sum("DownTx").alias("DownTx"),
+    lines = clean_lines.where(F.col("IdPSX").isNotNull())
+    return (
+        lines.groupBy("IdPSX", truncate_to_hour(F.col("TurnOn")).alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_distinct("IdSession").alias("sessions"),
+            F.count_distinct("IdSubscriber").alias("subscribers"),
+            F.sum("UpTx").alias("UpTx"), F.sum("DownTx").alias("DownTx"),
+            F.count("TurnOn").alias("_timed"),
+        )
+        .where(F.col("_timed") > 0)
+        .drop("_timed")
     )
 
 
@@ -250,16 +261,22 @@ def with_landing(tables: SessionTables, lines: DataFrame) -> DataFrame:
 def late_line_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per switch and day: lines landing more than 6 or 24 hours after their start hour."""
     tables = SessionTables(spark, folder)
-    c = detection.cleaned(tables).where(F.col("IdPSX").isNotNull() & F.col("TurnOn").isNotNull())
-    c = with_landing(tables, c)
+    c = with_landing(tables, detection.cleaned(tables).where(F.col("IdPSX").isNotNull()))
     landed = F.unix_seconds(F.col("landed_at")).cast("double")
     start = epoch_seconds_of_ntz(F.col("TurnOn"))
     hour_end = (hour_number(F.col("TurnOn")) + 1).cast("double") * 3600.0
-    return c.groupBy("IdPSX", F.col("TurnOn").cast("date").alias("day")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(landed - hour_end > 6 * 3600.0).alias("late_6h"),
-        F.count_if(landed - hour_end > 24 * 3600.0).alias("late_24h"),
-        F.max((landed - start) / 3600.0).alias("max_delay_hours"),
+    # Unparsed times form a null day group, dropped by a test on the aggregate.
+    return (
+        c.groupBy("IdPSX", F.col("TurnOn").cast("date").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(landed - hour_end > 6 * 3600.0).alias("late_6h"),
+            F.count_if(landed - hour_end > 24 * 3600.0).alias("late_24h"),
+            F.max((landed - start) / 3600.0).alias("max_delay_hours"),
+            F.count("TurnOn").alias("_timed"),
+        )
+        .where(F.col("_timed") > 0)
+        .drop("_timed")
     )
 
 

@@ -14,9 +14,8 @@ from trafficsentry.sources.tables import SessionTables
 
 def on_time_rollup(tables: SessionTables, lateness_hours: int = lateness.DEFAULT_LATENESS_HOURS) -> DataFrame:
     """The hourly rollup over lines that landed within the lateness limit."""
-    lines = with_landing(tables, rollup.keep_attributable(detection.cleaned(tables)))
-    counted, _ = lateness.split_on_time(lines, lateness_hours)
-    return rollup.hourly_rollup(counted.drop("landed_at"))
+    lines = with_landing(tables, detection.cleaned(tables))
+    return rollup.hourly_rollup(lines, lateness.on_time(F.col("landed_at"), F.col("TurnOn"), lateness_hours))
 
 
 def late_line_flag_changes(spark: SparkSession, folder: str) -> DataFrame:

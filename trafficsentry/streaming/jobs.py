@@ -74,9 +74,9 @@ def run_rollup_with_lateness(spark: SparkSession, landing: str, catalog: SwitchC
     def handle(batch: DataFrame, batch_id: int) -> None:
         cleaned = clean.clean_session_records(batch.select(*LINE_COLUMNS, "landed_at"), catalog, keep_raw=True)
         with_landing = cleaned.join(batch.select("file_name", "landed_at").distinct(), "file_name", "left")
-        timed = rollup.keep_attributable(with_landing)
-        counted, too_late = lateness.split_on_time(timed, lateness_hours)
-        write_batch(rollup.hourly_rollup(counted.drop("landed_at")), f"{out}/rollup", batch_id)
+        counted = lateness.on_time(F.col("landed_at"), F.col("TurnOn"), lateness_hours)
+        write_batch(rollup.hourly_rollup(with_landing, counted), f"{out}/rollup", batch_id)
+        _, too_late = lateness.split_on_time(rollup.keep_attributable(with_landing), lateness_hours)
         write_batch(
             too_late.select(*[c for c in LINE_COLUMNS if c not in ("UpTx", "DownTx")],
                             F.col("RawUpTx").alias("UpTx"), F.col("RawDownTx").alias("DownTx"), "landed_at"),
