@@ -28,10 +28,18 @@ def line_stream(spark: SparkSession, landing: str, files_per_batch: int = 8) ->
     )
 
 
-def _run(stream: DataFrame, checkpoint: str, handler, available_now: bool = True) -> None:
+def _run(stream: DataFrame, checkpoint: str, handler, every: str | None = None):
+    """Run handler on each micro-batch.
+
+    Without every, the job processes what has landed and stops (a scheduled
+    run); with every (e.g. '5 minutes') it keeps running and the started query
+    is returned for the caller to stop.
+    """
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler)
-    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
-    query.awaitTermination()
+    if every is None:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return None
+    return writer.trigger(processingTime=every).start()
 
 
 def _clean_batch(batch: DataFrame, catalog: SwitchCatalog) -> DataFrame:
@@ -39,7 +47,7 @@ def _clean_batch(batch: DataFrame, catalog: SwitchCatalog) -> DataFrame:
 
 
 def run_hourly_rollup(spark: SparkSession, landing: str, catalog: SwitchCatalog, out: str, checkpoint: str,
-                      files_per_batch: int = 8) -> None:
+                      files_per_batch: int = 8, every: str | None = None):
     """Keep <out>/rollup current: each batch adds its partial sums per group.
 
     No line is dropped for lateness; a late line simply adds to its group.
@@ -48,7 +56,7 @@ def run_hourly_rollup(spark: SparkSession, landing: str, catalog: SwitchCatalog,
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(rollup.hourly_rollup(_clean_batch(batch, catalog)), f"{out}/rollup", batch_id)
 
-    _run(line_stream(spark, landing, files_per_batch), checkpoint, handle)
+    return _run(line_stream(spark, landing, files_per_batch), checkpoint, handle, every)
 
 
 def read_rollup(spark: SparkSession, out: str) -> DataFrame:
@@ -65,7 +73,8 @@ def rollup_schema() -> str:
 
 
 def run_rollup_with_lateness(spark: SparkSession, landing: str, catalog: SwitchCatalog, out: str, checkpoint: str,
-                             lateness_hours: int = lateness.DEFAULT_LATENESS_HOURS, files_per_batch: int = 8) -> None:
+                             lateness_hours: int = lateness.DEFAULT_LATENESS_HOURS, files_per_batch: int = 8,
+                             every: str | None = None):
     """As run_hourly_rollup, counting only lines that land within the lateness limit.
 
     Lines past the limit go to <out>/too_late with their raw values.
@@ -83,11 +92,11 @@ def run_rollup_with_lateness(spark: SparkSession, landing: str, catalog: SwitchC
             f"{out}/too_late", batch_id,
         )
 
-    _run(line_stream(spark, landing, files_per_batch), checkpoint, handle)
+    return _run(line_stream(spark, landing, files_per_batch), checkpoint, handle, every)
 
 
 def run_switch_load(spark: SparkSession, landing: str, catalog: SwitchCatalog, out: str, checkpoint: str,
-                    files_per_batch: int = 8) -> None:
+                    files_per_batch: int = 8, every: str | None = None):
     """Keep switch load per hour current: additive counts plus the distinct
     session and subscriber ids seen per (switch, hour), so late lines update
     their hour and distinct counts stay exact."""
@@ -106,7 +115,7 @@ def run_switch_load(spark: SparkSession, landing: str, catalog: SwitchCatalog, o
         write_batch(lines.select("IdPSX", "hour", "IdSubscriber").where(F.col("IdSubscriber").isNotNull()).distinct(),
                     f"{out}/subscribers", batch_id)
 
-    _run(line_stream(spark, landing, files_per_batch), checkpoint, handle)
+    return _run(line_stream(spark, landing, files_per_batch), checkpoint, handle, every)
 
 
 def read_switch_load(spark: SparkSession, out: str) -> DataFrame:
@@ -155,7 +164,7 @@ def read_distinct_lines(spark: SparkSession, out: str) -> DataFrame:
 
 def run_rescoring(spark: SparkSession, landing: str, catalog: SwitchCatalog, out: str, checkpoint: str,
                   directory: DataFrame | None = None, threshold: float = DEFAULT_THRESHOLD,
-                  min_streak: int = DEFAULT_MIN_STREAK, files_per_batch: int = 8) -> None:
+                  min_streak: int = DEFAULT_MIN_STREAK, files_per_batch: int = 8, every: str | None = None):
     """Keep the scored table, daily alerts and (with a directory) the report current.
 
     Each batch adds its partial sums to <out>/rollup, then rescores every
@@ -192,7 +201,7 @@ def run_rescoring(spark: SparkSession, landing: str, catalog: SwitchCatalog, out
             report = enrich.attach_report(groups, directory, keep=["IdSubscriber", "hour", "IdSession", "IdPSX"])
             write_batch(report, f"{out}/report", batch_id)
 
-    _run(line_stream(spark, landing, files_per_batch), checkpoint, handle)
+    return _run(line_stream(spark, landing, files_per_batch), checkpoint, handle, every)
 
 
 def read_scored(spark: SparkSession, out: str) -> DataFrame:
