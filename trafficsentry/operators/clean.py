@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficsentry.functions import byte_count, switch_code
-from trafficsentry.functions.strptime import with_parsed_time
+from trafficsentry.functions.strptime import (
+    DEFAULT_DATE_FORMAT,
+    canonical_parts,
+    fields_with_formats,
+    time_from_parts,
+)
 from trafficsentry.sources.tables import SwitchCatalog
 
 CLEAN_COLUMNS = [
@@ -42,19 +47,29 @@ def clean_session_records(records: DataFrame, catalog: SwitchCatalog, keep_raw:
     TurnOn is StartSession read with the switch's DateFormat (the fallback format
     when the switch is unknown); UpTx and DownTx are the decimal numbers in their
     texts, 0 for junk; Traffic is their sum. With keep_raw the raw byte texts
-    stay as RawUpTx and RawDownTx.
+    stay as RawUpTx and RawDownTx. The work is three projections around one
+    broadcast join, so the plan stays small to analyse.
     """
-    tagged = tag_switch(spread_for_parsing(records), catalog)
-    out = (
-        with_parsed_time(tagged, "StartSession", "DateFormat", catalog.formats, "TurnOn")
-        .withColumn("RawUpTx", F.col("UpTx"))
-        .withColumn("RawDownTx", F.col("DownTx"))
-        .withColumn("UpTx", byte_count(F.col("RawUpTx")))
-        .withColumn("DownTx", byte_count(F.col("RawDownTx")))
-        .withColumn("Traffic", F.col("UpTx") + F.col("DownTx"))
+    lines = spread_for_parsing(records)
+    tagged = lines.select(
+        "file_name", "IdSession", "IdSubscriber", "StartSession", "UpTx", "DownTx",
+        switch_code(F.col("file_name")).alias("psx_code"),
+    )
+    cat = catalog.table.select(F.col("PSX").alias("_code"), "IdPSX", F.col("DateFormat").alias("_format"))
+    joined = tagged.join(cat, tagged["psx_code"] == cat["_code"], "left")
+    fmt = F.when(F.col("_code").isNotNull(), F.col("_format")).otherwise(F.lit(DEFAULT_DATE_FORMAT))
+    raw = [F.col("UpTx").alias("RawUpTx"), F.col("DownTx").alias("RawDownTx")] if keep_raw else []
+    step = joined.select(
+        "file_name", "psx_code", "IdPSX", "IdSession", "IdSubscriber", "StartSession",
+        canonical_parts(fields_with_formats(F.col("StartSession"), fmt, catalog.formats)).alias("_ts_parts"),
+        byte_count(F.col("UpTx")).alias("UpTx"), byte_count(F.col("DownTx")).alias("DownTx"), *raw,
+    )
+    return step.select(
+        "file_name", "psx_code", "IdPSX", "IdSession", "IdSubscriber", "StartSession",
+        time_from_parts(F.col("_ts_parts")).alias("TurnOn"),
+        "UpTx", "DownTx", (F.col("UpTx") + F.col("DownTx")).alias("Traffic"),
+        *(["RawUpTx", "RawDownTx"] if keep_raw else []),
     )
-    cols = CLEAN_COLUMNS + (["RawUpTx", "RawDownTx"] if keep_raw else [])
-    return out.select(*cols)
 
 
 REJECTION_REASONS = ["no_session", "no_subscriber", "unknown_switch", "bad_time"]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trafficsentry.functions import epoch_seconds_of_ntz, hour_number, safe_ratio
 from trafficsentry.operators import episodes, scoring, topk
 from trafficsentry.plans import detection
+from trafficsentry.session import materialize
 from trafficsentry.sources.tables import SessionTables
 
 SWEEP_THRESHOLDS = [0.5, 0.75, 0.9, 0.924, 0.95, 1.0, 1.5, 2.0]
@@ -96,7 +97,12 @@ def subscriber_first_seen(spark: SparkSession, folder: str) -> DataFrame:
 def traffic_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Per day: share of traffic carried by the busiest subscriber and the busiest ten."""
     hourly = detection.hourly(SessionTables(spark, folder))
-    daily = hourly.groupBy(F.col("hour").cast("date").alias("day"), "IdSubscriber").agg(F.sum("Traffic").alias("t"))
+    # Daily traffic per subscriber feeds both the totals and the top ten; it is
+    # written once so the lines behind it are not read and parsed twice.
+    daily = materialize(
+        hourly.groupBy(F.col("hour").cast("date").alias("day"), "IdSubscriber").agg(F.sum("Traffic").alias("t")),
+        "daily-traffic",
+    )
     totals = daily.groupBy("day").agg(
         F.sum("t").alias("total"),
         F.count(F.lit(1)).alias("subscribers"),
