@@ -249,10 +249,38 @@ def disabled_plan_traffic(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+_TWO_32 = 4294967296.0
+
+
+def exact_decimal(x: F.Column) -> F.Column:
+    """The exact value of a double as decimal(38,6), for |x| below 2^95.
+
+    A plain cast goes through the double's text form and can be off in the last
+    digits. Here x = hi * 2^32 + lo with hi a whole number and |lo| < 2^32; both
+    parts are exact doubles and small enough to convert exactly.
+    """
+    hi = F.floor(x / F.lit(_TWO_32))
+    lo = x - hi * F.lit(_TWO_32)
+    return hi.cast("decimal(38,0)") * F.lit(4294967296).cast("decimal(38,0)") + lo.cast("decimal(38,6)")
+
+
+def exact_sum(col: str) -> F.Column:
+    """A sum of doubles that does not depend on the order rows are added in.
+
+    The exact values are summed as decimals and the total rounded once, so a
+    ranking on the sum is the same however the rows are partitioned. Values
+    beyond 2^95 or a decimal overflow fall back to the plain double sum.
+    """
+    small = F.abs(F.col(col)) < F.lit(2.0 ** 95)
+    exact = F.try_sum(F.when(small, exact_decimal(F.col(col))))
+    all_small = F.bool_and(F.coalesce(small, F.lit(True)))
+    return F.when(all_small & exact.isNotNull(), exact.cast("double")).otherwise(F.sum(col))
+
+
 def top_upload_subscribers(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 subscribers with the most uploaded bytes, ranked."""
     per_sub = detection.hourly(SessionTables(spark, folder)).groupBy("IdSubscriber").agg(
-        F.sum("UpTx").alias("UpTx"), F.sum("DownTx").alias("DownTx"), F.sum("Traffic").alias("Traffic")
+        exact_sum("UpTx").alias("UpTx"), exact_sum("DownTx").alias("DownTx"), exact_sum("Traffic").alias("Traffic")
     )
     top = per_sub.orderBy(F.col("UpTx").desc(), F.col("IdSubscriber").asc()).limit(100)
     w = Window.orderBy(F.col("UpTx").desc(), F.col("IdSubscriber").asc())

@@ -1,4 +1,5 @@
 SELECT * FROM (
   SELECT CAST(row_number() OVER (ORDER BY UpTx DESC, IdSubscriber) AS INTEGER) AS rank, IdSubscriber, UpTx, DownTx, Traffic
-  FROM (SELECT IdSubscriber, sum(UpTx) AS UpTx, sum(DownTx) AS DownTx, sum(Traffic) AS Traffic FROM hourly GROUP BY 1))
+  -- fsum: accurate summation, so the ranking does not depend on the order rows are added in.
+  FROM (SELECT IdSubscriber, fsum(UpTx) AS UpTx, fsum(DownTx) AS DownTx, fsum(Traffic) AS Traffic FROM hourly GROUP BY 1))
 WHERE rank <= 100
