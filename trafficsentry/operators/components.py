@@ -34,17 +34,20 @@ def client_link_components(subscribers: DataFrame, max_rounds: int = MAX_ROUNDS)
         via_subs = edges.join(sub_label, "s").groupBy("c").agg(F.min("sl").alias("nl"))
         stepped = (
             labels.join(via_subs, "c", "left")
-            .select("c", F.least("label", F.coalesce("nl", "label")).alias("label"))
+            .select("c", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label"))
         )
         # Pointer jumping: take the label of the client named by the label.
         jumped = (
             stepped.alias("a")
             .join(stepped.alias("b"), F.col("a.label") == F.col("b.c"), "left")
-            .select(F.col("a.c").alias("c"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
+            .select(
+                F.col("a.c").alias("c"), F.col("a.old").alias("old"),
+                F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
+            )
         )
         jumped = materialize(jumped, "link-labels")
-        changed = jumped.join(labels, ["c", "label"], "left_anti").limit(1).count()
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("c", "label")
         if changed == 0:
             break
     else:
