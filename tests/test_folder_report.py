@@ -135,3 +135,11 @@ def test_switch_codes_stay_text(spark, scratch_dir):
     with open(path, "w") as fh:
         fh.write("Id,PSX,Delimiter,DateFormat\n5,10.10,;,%d.%m.%Y %H:%M:%S\n")
     assert files.read_switch_catalog(spark, path).collect()[0].PSX == "10.10"
+
+
+def test_file_names_with_spaces(spark, scratch_dir):
+    root = write_folder(scratch_dir, PLAN_SHAPES[0])
+    with open(os.path.join(root, "psx_20.2_late batch+1.txt"), "w") as fh:
+        fh.write("IdSession|IdSubscriber|StartSession|UpTx|DownTx\n19|104|2024/01/01 05:00:00|50|10\n")
+    rows = folder_jobs.report_from_folder(spark, root).collect()
+    assert sorted(r.Traffic for r in rows if r.Id == 104) == [60.0, 60.0, 70.0, 70.0]

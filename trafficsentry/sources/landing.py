@@ -27,9 +27,10 @@ def read_landing_lines(spark: SparkSession, paths: list[str] | str, glob: str |
     glob filters the file names of a folder (e.g. '*.{csv,txt}').
     """
     reader = spark.read.option("pathGlobFilter", glob) if glob else spark.read
-    files = reader.text(paths, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value")
-    )
+    # The metadata file name is URL-encoded ('%20' for a space); a literal '+'
+    # is kept as it is.
+    name = F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
+    files = reader.text(paths, wholetext=True).select(name.alias("file_name"), F.col("value"))
     lines = files.select(
         "file_name",
         F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n", -1)).alias("pos", "line"),
