@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trafficsentry.llm.words import ALPHANUMERIC, find_words, hash_phrase, text_bytes
+from trafficsentry.llm.words import ALPHANUMERIC, find_words, hash_phrase, in_parts, text_bytes
 
 # Phrases whose words must stand exactly, and their labels.
 PHRASES = (
@@ -88,7 +88,7 @@ def _scan_batches(phrases: tuple, notices: tuple, per_edit: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prepared = _prepared(notices, per_edit)
         hashed = [(hash_phrase(text, ALPHANUMERIC), label) for text, label in phrases]
-        for batch in batches:
+        for batch in in_parts(batches):
             data, offsets = text_bytes(batch["text"])
             words = find_words(data, offsets, ALPHANUMERIC)
             exact: dict[int, list[tuple[int, str]]] = {}

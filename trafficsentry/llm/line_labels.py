@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trafficsentry.llm.words import SPACED, covered, find_words, mix, text_bytes, whole_windows, window_hashes
+from trafficsentry.llm.words import SPACED, covered, find_words, in_parts, mix, text_bytes, whole_windows, window_hashes
 
 TRAINING_DOCUMENTS = 2000
 LEAST_WORDS = 10
@@ -166,7 +166,7 @@ def _describe(batch: pa.RecordBatch) -> tuple:
 
 
 def _feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         lines = _describe(batch)[3]
         packed = [lines.features[a:b].astype(np.float32).tobytes() for a, b in zip(lines.first, lines.first[1:], strict=False)]
         yield pa.RecordBatch.from_arrays([batch["good"], pa.array(packed, pa.binary())], ["good", "features"])
@@ -183,7 +183,7 @@ def train_field(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DO
 
 def _judge_batches(field: Field):
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             data, offsets, words, lines = _describe(batch)
             whole = whole_windows(words, REPEAT_WINDOW)
             text = words.text_of_word()

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trafficsentry.llm.words import SPACED_FOLDED, Words, find_words, mix, text_bytes, whole_windows, window_hashes
+from trafficsentry.llm.words import SPACED_FOLDED, Words, find_words, in_parts, mix, text_bytes, whole_windows, window_hashes
 from trafficsentry.session import materialize
 
 SHINGLE_WORDS = 5
@@ -110,7 +110,7 @@ def _band_keys(table: np.ndarray, bands: np.ndarray) -> pa.Array:
 
 def _sign_batches(size: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             values, first = distinct_shingles(find_words(*text_bytes(batch["text"]), SPACED_FOLDED), size)
             counts = np.diff(first)
             # Two sums over the distinct hashes name the set; with its size they tell sets apart.
@@ -126,7 +126,7 @@ def _sign_batches(size: int):
 
 def _shingle_batches(size: int):
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             values, first = distinct_shingles(find_words(*text_bytes(batch["text"]), SPACED_FOLDED), size)
             packed = pa.LargeBinaryArray.from_buffers(
                 pa.large_binary(), len(batch), [None, pa.py_buffer((first * 8).astype(np.int64)), pa.py_buffer(values)])

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trafficsentry.llm.words import ALPHANUMERIC, covered, find_words, text_bytes, window_hashes
+from trafficsentry.llm.words import ALPHANUMERIC, covered, find_words, in_parts, text_bytes, window_hashes
 from trafficsentry.session import materialize
 
 WINDOW_WORDS = 13
@@ -27,7 +27,7 @@ TERMS_PER_PASS = 2_000_000
 
 def _window_batches(window: int):
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             words = find_words(*text_bytes(batch["text"]), ALPHANUMERIC)
             rows = []
             for item, begin, end in zip(batch["id"].to_pylist(), words.first[:-1], words.first[1:], strict=True):
@@ -69,7 +69,7 @@ def _term_blocks(terms: DataFrame) -> Iterator:
 
 def _count_batches(wanted):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             hashes = find_words(*text_bytes(batch["text"]), ALPHANUMERIC).hashes
             terms, counts = np.unique(hashes[wanted.value.places(hashes)], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(counts)], ["term", "n"])
@@ -78,7 +78,7 @@ def _count_batches(wanted):
 
 def _posting_batches(wanted):
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             words = find_words(*text_bytes(batch["text"]), ALPHANUMERIC)
             at = wanted.value.places(words.hashes)
             text = np.searchsorted(words.first, at, "right") - 1
@@ -91,7 +91,7 @@ def _posting_batches(wanted):
 
 def _confirm_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keeps the places at which a document has all words of the phrase, and counts the words in any of them."""
-    for batch in batches:
+    for batch in in_parts(batches):
         words = find_words(*text_bytes(batch["text"]), ALPHANUMERIC)
         hits, phrases = [], []
         for places, begin, end in zip(batch["places"].to_pylist(), words.first[:-1], words.first[1:], strict=True):

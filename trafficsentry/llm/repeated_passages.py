@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trafficsentry.llm.words import SPACED, Words, find_words, mix, text_bytes, whole_windows, window_hashes
+from trafficsentry.llm.words import SPACED, Words, find_words, in_parts, mix, text_bytes, whole_windows, window_hashes
 
 WINDOW_WORDS = 35
 # A cell for every so many bytes of text, within these bounds; more cells only mean fewer windows to group.
@@ -68,7 +68,7 @@ def _cells(anchors: np.ndarray, row: int, cells: int) -> np.ndarray:
 
 def _count_batches(window: int, cells: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             words = find_words(*text_bytes(batch["text"]), SPACED)
             _, places = _anchors(words, whole_windows(words, window), window)
             rows, blocks, held = [], [], []
@@ -144,7 +144,7 @@ def _runs(text: np.ndarray, start: np.ndarray, *same: np.ndarray) -> np.ndarray:
 
 def _candidate_batches(window: int, cells: int, sketch, buckets: int):
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             ids = batch["id"].to_numpy(zero_copy_only=False)
             words = find_words(*text_bytes(batch["text"]), SPACED)
             whole = whole_windows(words, window)

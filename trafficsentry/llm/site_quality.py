@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trafficsentry.llm.words import ALPHANUMERIC, SPACED, find_words, text_bytes
+from trafficsentry.llm.words import ALPHANUMERIC, SPACED, find_words, in_parts, text_bytes
 from trafficsentry.session import materialize
 
 TRAINING_DOCUMENTS = 6000
@@ -58,7 +58,7 @@ def _shapes(data: np.ndarray, offsets: np.ndarray, hashes: np.ndarray, first: np
 
 
 def _sample_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         data, offsets = text_bytes(batch["text"])
         words = find_words(data, offsets, ALPHANUMERIC)
         shapes = _shapes(data, offsets, words.hashes, words.first)
@@ -110,7 +110,7 @@ def _score_batches(model: TextModel):
     table[(model.terms >> np.uint64(48)).astype(np.int64)] = True
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             data, offsets = text_bytes(batch["text"])
             words = find_words(data, offsets, ALPHANUMERIC)
             total = np.column_stack([_shapes(data, offsets, words.hashes, words.first), np.ones(len(batch))]) @ model.weights[len(model.terms) :]

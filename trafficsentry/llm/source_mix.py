@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trafficsentry.llm.words import SPACED, find_words, text_bytes
+from trafficsentry.llm.words import SPACED, find_words, in_parts, text_bytes
 from trafficsentry.operators.ordering import with_positions
 from trafficsentry.session import materialize
 
@@ -34,7 +34,7 @@ _VISIBLE = (~SPACED.separators).astype(np.int64)
 
 
 def _size_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         data, offsets = text_bytes(batch["text"])
         letters, visible = (np.concatenate([[0], np.cumsum(kind[data])]) for kind in (_LETTERS, _VISIBLE))
         share = np.diff(letters[offsets]) / np.maximum(np.diff(visible[offsets]), 1)

@@ -15,12 +15,13 @@ only reported files count, so a repeated task leaves at most a file that nobody
 
 from __future__ import annotations
 
-import json
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,18 @@ from trafficsentry.session import checkpoint_folder, materialize
 SEQUENCE_LENGTH = 2048
 END_ID = 2
 _SEQUENCES_PER_BATCH = 256
-# Words whose ids a task remembers: about 150 MB.
-_REMEMBERED = 1_000_000
+# Words whose ids a task remembers: about 250 MB.
+_REMEMBERED = 1_500_000
+
+
+def _byte_level() -> dict[int, int]:
+    """The characters by which byte-level models name bytes: printable ones themselves, the others from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: 256 + n for n, b in enumerate(others)}
+
+
+_BYTE_LEVEL = _byte_level()
 
 
 class Encoder:
@@ -49,29 +60,41 @@ class Encoder:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         size = self.tokenizer.get_vocab_size()
-        self.kind = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        self.code = "H" if size <= 1 << 16 else "I"
+        self.kind = np.dtype(self.code)
         self.by_word = all(self._ids(p) == [i for w in p.split() for i in self._ids(w)] for p in self._PROBES)
-        # Lower-case ASCII letters that no rule changes or cuts can go straight to the model.
-        spec = json.loads(definition)
-        folds = "Lowercase" in json.dumps(spec.get("normalizer")) and "Prepend" not in json.dumps(spec.get("normalizer"))
-        self.direct = self.by_word and folds and all(self._ids(w.upper()) == self._model_ids(w) for w in ("a", "the", "tokenizer"))
+        # Small letters that no rule changes or cuts can go straight to the model.
+        self.direct = self.by_word and all(self._ids(w) == self._model_ids(w) for w in ("a", "the", "tokenizer", "über", "niño", "слово", "語"))
+        self.folds = all(self._ids(w) == self._ids(w.lower()) for w in ("A", "The", "TOKENIZER"))
+        self.cuts_marks = self.by_word and all(self._ids(w + m) == self._ids(w) + self._ids(m) for w in ("a", "thes", "é") for m in ".,")
+        self.marks = {mark: self._pack(self._ids(mark)) for mark in ("", ".", ",")}
         self.known: dict[bytes, bytes] = {}
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _model_ids(self, word: str) -> list[int]:
-        return [token.id for token in self.tokenizer.model.tokenize(word)]
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTE_LEVEL)
+        return [token.id for token in self.model.tokenize(word)]
 
     def _pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.kind).tobytes()
+        return array(self.code, ids).tobytes()
 
     def _learn(self, words: set[bytes]) -> None:
-        plain = [w for w in words if w.isalpha()] if self.direct else []
-        for word in plain:
-            self.known[word] = self._pack(self._model_ids(word.lower().decode()))
-        rest = list(words.difference(plain))
+        rest = []
+        for word in words:
+            text = word.decode()
+            # A mark after a letter is a token of its own, whatever the word.
+            mark = text[-1] if self.cuts_marks and text[-1] in ".," and text[:-1].isalpha() else ""
+            letters = text.removesuffix(mark)
+            small = letters.lower() if letters.isascii() and self.folds else letters
+            if self.direct and small.isalpha() and small == small.lower() and is_normalized("NFC", small):
+                self.known[word] = self._pack(self._model_ids(small)) + self.marks[mark]
+            else:
+                rest.append(word)
         found = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
         for word, encoding in zip(rest, found, strict=True):
             self.known[word] = self._pack(encoding.ids)

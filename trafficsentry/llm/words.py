@@ -8,11 +8,13 @@ the byte-level arithmetic works on slices of 128 kB.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+PART_BYTES = 4 << 20
 _SLICE = 1 << 17
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -93,6 +95,19 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], most_bytes: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches' rows in slices whose texts have about most_bytes at most; a longer text is a slice of its own.
+
+    Word arrays take many times the memory of their texts, so they are made for one slice at a time.
+    """
+    for batch in batches:
+        offsets, start = text_bytes(batch["text"])[1], 0
+        while start < len(batch):
+            stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + most_bytes, "right")) - 1)
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits; equal values stay equal."""
     values = values ^ (values >> np.uint64(32))
