@@ -15,8 +15,9 @@ form components, of which one document is kept.
    and the text that the copies derive from tends to be the centre.
 4. What a star can miss is a link between two members of which one is not linked
    to the centre. The sets in shared buckets are therefore dealt into 64 narrower
-   buckets of 12 bins, and there each member outside the bucket's main component
-   is compared with the members of other components.
+   buckets of 12 bins. There two members outside the bucket's main component, drawn
+   anew for each bucket, are centres for the members of other components. Two linked
+   sets share nine such buckets on average, and each outsider is a centre in many.
 5. Candidate pairs are confirmed on the full sets.
 
 Pairs, sets and labels are written to the shared checkpoint folder between the
@@ -253,6 +254,11 @@ def _links(texts: DataFrame, sets: DataFrame, percent: int, shingle_words: int)
         .groupBy("bucket").agg(F.count(F.lit(1)).alias("components"), F.max(F.struct("size", "label")).alias("main"))
         .where("components > 1").select("bucket", F.col("main.label").alias("main")))
     narrow = narrow.join(main, "bucket")
-    others = narrow.select("bucket", F.col("id").alias("other"), F.col("n_shingles").alias("other_size"), F.col("label").alias("other_label"))
-    outside = narrow.where("label != main").join(others, "bucket").where("label != other_label")
+    member = F.struct(F.col("id").alias("other"), F.col("n_shingles").alias("other_size"), F.col("label").alias("other_label"))
+    draw = F.xxhash64("id", "bucket")
+    centres = (
+        narrow.where("label != main").groupBy("bucket")
+        .agg(F.array_distinct(F.array(F.min_by(member, draw), F.max_by(member, draw))).alias("centres"))
+        .select("bucket", F.inline("centres")))
+    outside = narrow.join(centres, "bucket").where("label != other_label")
     return links.union(_confirmed(_pairs(outside, percent), shingles, percent))
