@@ -26,7 +26,9 @@ from trafficsentry.llm.words import ALPHANUMERIC, SPACED, find_words, in_parts,
 from trafficsentry.session import materialize
 
 TRAINING_DOCUMENTS = 6000
+# At most so many words, each so many standard deviations more or less frequent in bad documents than chance gives.
 TELLING_WORDS = 400
+LEAST_DEVIATION = 4.0
 _SHAPES = 6
 
 
@@ -79,7 +81,8 @@ def fit_text_model(documents: list[tuple[np.ndarray, np.ndarray, bool]], telling
     seen, bad = np.bincount(place), np.bincount(place, weights=1 - good[row])
     rate = 1 - good.mean()
     telling = np.abs(bad - seen * rate) / np.sqrt(seen * rate * (1 - rate) + 1)
-    chosen = np.sort(np.argsort(-telling, kind="stable")[:telling_words])
+    chosen = np.argsort(-telling, kind="stable")[:telling_words]
+    chosen = np.sort(chosen[telling[chosen] >= LEAST_DEVIATION])
     at = np.full(len(terms), -1)
     at[chosen] = np.arange(len(chosen))
     held = at[place] >= 0
