@@ -5,8 +5,11 @@ from __future__ import annotations
 import glob
 import os
 
+import bruteforce
 import duckdb
 
+from trafficsentry.plans.reference_sql import hourly_sql
+
 
 def run(folder: str, sql: str):
     con = duckdb.connect()
@@ -14,6 +17,8 @@ def run(folder: str, sql: str):
     for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    if "scored_rows" in sql:
+        con.register("scored_rows", bruteforce.score(con.execute(hourly_sql()).df()))
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return Rows(names, [dict(zip(names, r)) for r in cur.fetchall()])

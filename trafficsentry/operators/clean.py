@@ -25,35 +25,19 @@ def tag_switch(lines: DataFrame, catalog: SwitchCatalog) -> DataFrame:
     return catalog.resolve(lines.withColumn("psx_code", switch_code(F.col("file_name"))))
 
 
-def spread_for_parsing(lines: DataFrame) -> DataFrame:
-    """Spread lines over all cores when the scan yields fewer splits than cores.
-
-    Parsing is CPU-bound and a file with few row groups reads as few
-    partitions. The lines are hash-partitioned on (IdSession, IdSubscriber):
-    no sort is needed, and since those are group keys of the hourly rollup,
-    its aggregation reuses this partitioning instead of shuffling again.
-    Large inputs already have many splits and are left as they are; the split
-    count comes from planning, not from a job.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores, "IdSession", "IdSubscriber")
-    return lines
-
-
-def clean_session_records(records: DataFrame, catalog: SwitchCatalog, keep_raw: bool = False) -> DataFrame:
+def clean_session_records(records: DataFrame, catalog: SwitchCatalog, keep_raw: bool = False,
+                          carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per session line with its switch, parsed start time and numeric bytes.
 
     TurnOn is StartSession read with the switch's DateFormat (the fallback format
     when the switch is unknown); UpTx and DownTx are the decimal numbers in their
     texts, 0 for junk; Traffic is their sum. With keep_raw the raw byte texts
-    stay as RawUpTx and RawDownTx. The work is three projections around one
+    stay as RawUpTx and RawDownTx; the columns in carry stay as they are. The work is three projections around one
     broadcast join, so the plan stays small to analyse.
     """
-    lines = spread_for_parsing(records)
-    tagged = lines.select(
+    tagged = records.select(
         "file_name", "IdSession", "IdSubscriber", "StartSession", "UpTx", "DownTx",
-        switch_code(F.col("file_name")).alias("psx_code"),
+        switch_code(F.col("file_name")).alias("psx_code"), *carry,
     )
     cat = catalog.table.select(F.col("PSX").alias("_code"), "IdPSX", F.col("DateFormat").alias("_format"))
     joined = tagged.join(cat, tagged["psx_code"] == cat["_code"], "left")
@@ -62,13 +46,13 @@ def clean_session_records(records: DataFrame, catalog: SwitchCatalog, keep_raw:
     step = joined.select(
         "file_name", "psx_code", "IdPSX", "IdSession", "IdSubscriber", "StartSession",
         canonical_parts(fields_with_formats(F.col("StartSession"), fmt, catalog.formats)).alias("_ts_parts"),
-        byte_count(F.col("UpTx")).alias("UpTx"), byte_count(F.col("DownTx")).alias("DownTx"), *raw,
+        byte_count(F.col("UpTx")).alias("UpTx"), byte_count(F.col("DownTx")).alias("DownTx"), *raw, *carry,
     )
     return step.select(
         "file_name", "psx_code", "IdPSX", "IdSession", "IdSubscriber", "StartSession",
         time_from_parts(F.col("_ts_parts")).alias("TurnOn"),
         "UpTx", "DownTx", (F.col("UpTx") + F.col("DownTx")).alias("Traffic"),
-        *(["RawUpTx", "RawDownTx"] if keep_raw else []),
+        *(["RawUpTx", "RawDownTx"] if keep_raw else []), *carry,
     )
 
 

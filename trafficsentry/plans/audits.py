@@ -98,11 +98,9 @@ def orphan_session_subscribers(spark: SparkSession, folder: str) -> DataFrame:
     tables = SessionTables(spark, folder)
     known = tables.subscribers().select(F.col("IdOnPSX").alias("IdSubscriber")).where(F.col("IdSubscriber").isNotNull())
     lines = detection.cleaned(tables).where(F.col("IdSubscriber").isNotNull())
-    return (
-        lines.join(known, "IdSubscriber", "left_anti")
-        .groupBy("IdSubscriber")
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum("Traffic").alias("traffic"), F.min("TurnOn").alias("first_start"))
-    )
+    totals = lines.groupBy("IdSubscriber").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("Traffic").alias("traffic"), F.min("TurnOn").alias("first_start"))
+    return totals.join(known, "IdSubscriber", "left_anti")
 
 
 def byte_value_audit(spark: SparkSession, folder: str) -> DataFrame:

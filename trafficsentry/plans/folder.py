@@ -23,9 +23,11 @@ class LandingFolder:
         self.catalog = SwitchCatalog.from_frame(self.psx_attrs)
 
     def session_lines(self) -> DataFrame:
-        """Raw lines of the listed session files (non-empty, not a dimension file)."""
+        """Raw lines of the listed session files (non-empty, not a dimension file). No such file is an error."""
         listing = files.list_landing_files(self.spark, self.folder).drop("path")
         listed = landing.session_file_listing(listing, self.catalog).select("file_name")
+        if listed.isEmpty():
+            raise FileNotFoundError(f"no session file in {self.folder}")
         lines = landing.read_landing_lines(self.spark, self.folder, glob="*.{csv,txt}")
         return lines.join(listed, "file_name", "left_semi")
 

@@ -3,7 +3,9 @@
 Each job's statement is the shared views in sql/session_views.sql followed by
 the job's own SELECT in sql/<job>.sql, over the data folder's tables
 registered as views under their names. The tests compare the Spark jobs with
-these statements.
+these statements. Streaks are counted row by row, not in SQL: statements about
+them read a table scored_rows, which whoever runs them supplies from the rows of
+hourly_sql().
 """
 
 from __future__ import annotations
@@ -18,6 +20,20 @@ def statement_names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != SHARED_VIEWS)
 
 
+def needs_scored_rows(name: str) -> bool:
+    return "scored_rows" in reference_sql(name)
+
+
+def hourly_sql() -> str:
+    """The hourly groups that scored_rows is made from."""
+    views = (SQL_DIR / f"{SHARED_VIEWS}.sql").read_text()
+    return f"WITH {_without_comments(views)}\nSELECT * FROM hourly\n"
+
+
+def _without_comments(sql: str) -> str:
+    return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--")).strip()
+
+
 INPUT_VIEW = "session_input AS (SELECT file_name, IdSession, IdSubscriber, StartSession, UpTx, DownTx FROM session_records)"
 
 
@@ -33,8 +49,7 @@ def reference_sql(name: str) -> str:
     if first.startswith("-- input:"):
         source = first.split(":", 1)[1].strip()
         views = views.replace(INPUT_VIEW, INPUT_VIEW.replace("FROM session_records)", f"FROM {source})"))
-    views = "\n".join(line for line in views.splitlines() if not line.lstrip().startswith("--"))
-    body = "\n".join(line for line in body.splitlines() if not line.lstrip().startswith("--")).strip()
+    views, body = _without_comments(views), _without_comments(body)
     if body.upper().startswith("WITH "):
-        return f"WITH {views.strip()},\n{body[5:]}\n"
-    return f"WITH {views.strip()}\n{body}\n"
+        return f"WITH {views},\n{body[5:]}\n"
+    return f"WITH {views}\n{body}\n"

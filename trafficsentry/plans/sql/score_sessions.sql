@@ -1 +1 @@
-SELECT * FROM scored1
+SELECT * FROM scored_rows

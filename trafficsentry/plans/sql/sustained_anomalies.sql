@@ -1 +1,2 @@
-SELECT Id, UID, Type, IdPlan, TurnOn, Hacked, Traffic FROM report_groups WHERE streak >= 2
+SELECT s.IdSubscriber AS Id, d.UID, d.Type, d.IdPlan, d.TurnOn, s.Hacked, s.Traffic
+FROM scored_rows s JOIN directory d ON s.IdSubscriber = d.IdSubscriber WHERE s.streak >= 2

@@ -1,5 +1,6 @@
+-- Byte counts reach 23 digits, so uploads are summed exactly (whole bytes as integers, fractions apart) and rounded once.
 SELECT * FROM (
   SELECT CAST(row_number() OVER (ORDER BY UpTx DESC, IdSubscriber) AS INTEGER) AS rank, IdSubscriber, UpTx, DownTx, Traffic
-  -- fsum: accurate summation, so the ranking does not depend on the order rows are added in.
-  FROM (SELECT IdSubscriber, fsum(UpTx) AS UpTx, fsum(DownTx) AS DownTx, fsum(Traffic) AS Traffic FROM hourly GROUP BY 1))
+  FROM (SELECT IdSubscriber, CAST(sum(CAST(floor(UpTx) AS HUGEINT)) AS DOUBLE) + sum(UpTx - floor(UpTx)) AS UpTx,
+               fsum(DownTx) AS DownTx, fsum(Traffic) AS Traffic FROM kept GROUP BY 1))
 WHERE rank <= 100

@@ -4,5 +4,5 @@ WITH st AS (
   WHERE l.IdSubscriber IS NOT NULL AND l.UID IS NOT NULL GROUP BY l.IdSubscriber)
 SELECT s.IdSession, s.IdSubscriber, s.hour, s.IdPSX, s.Traffic,
        CASE WHEN st.has_account IS NULL THEN 'no_subscriber' WHEN NOT st.has_account THEN 'no_account' ELSE 'no_plan' END AS reason
-FROM scored1 s LEFT JOIN st ON s.IdSubscriber = st.IdSubscriber
-WHERE s.Hacked_long AND (st.has_plan IS NULL OR NOT st.has_plan)
+FROM flagged s LEFT JOIN st ON s.IdSubscriber = st.IdSubscriber
+WHERE s.Hacked AND (st.has_plan IS NULL OR NOT st.has_plan)

@@ -1,3 +1,3 @@
 SELECT IdSubscriber, hour, IdSession, IdPSX, metric, bytes, Hacked_long AS anomaly FROM (
-  SELECT * FROM scored1 SEMI JOIN watch USING (IdSubscriber))
+  SELECT * FROM scored_rows SEMI JOIN watch USING (IdSubscriber))
 UNPIVOT (bytes FOR metric IN (Traffic, UpTx, DownTx))

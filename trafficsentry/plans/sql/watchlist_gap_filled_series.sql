@@ -1,4 +1,4 @@
-WITH s AS (SELECT * FROM scored1 SEMI JOIN watch USING (IdSubscriber)),
+WITH s AS (SELECT * FROM scored_rows SEMI JOIN watch USING (IdSubscriber)),
 per AS (SELECT IdSubscriber, hour, count(*) AS groups, sum(UpTx) AS UpTx, sum(DownTx) AS DownTx, sum(Traffic) AS Traffic,
                bool_or(Hacked_long) AS anomaly FROM s GROUP BY 1, 2),
 span AS (SELECT IdSubscriber, min(hour) AS lo, max(hour) AS hi FROM per GROUP BY 1),

@@ -1 +1 @@
-SELECT IdSubscriber, hour, IdSession, IdPSX, Traffic, UpTx, DownTx, Hacked_long FROM scored1 SEMI JOIN watch USING (IdSubscriber)
+SELECT IdSubscriber, hour, IdSession, IdPSX, Traffic, UpTx, DownTx, Hacked_long FROM scored_rows SEMI JOIN watch USING (IdSubscriber)

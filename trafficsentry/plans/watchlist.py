@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficsentry.functions import hour_number
-from trafficsentry.operators import rollup, scoring
+from trafficsentry.operators import clean, rollup, scoring
 from trafficsentry.plans import detection
 from trafficsentry.sources.tables import SessionTables
 
@@ -51,7 +51,9 @@ def watchlist_missing(spark: SparkSession, folder: str) -> DataFrame:
     """Listed subscribers without a single usable session line."""
     tables = SessionTables(spark, folder)
     ids = watchlist_ids_of(tables).select(F.col("Id").alias("IdSubscriber"))
-    usable = rollup.keep_attributable(detection.cleaned(tables)).select("IdSubscriber")
+    # Only listed subscribers matter, each once: the busiest one's lines never meet in one task.
+    lines = tables.session_records().join(ids, "IdSubscriber", "left_semi")
+    usable = rollup.keep_attributable(clean.clean_session_records(lines, tables.catalog)).select("IdSubscriber").distinct()
     return ids.join(usable, "IdSubscriber", "left_anti")
 
 

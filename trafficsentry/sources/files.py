@@ -10,6 +10,10 @@ from a sample.
 
 from __future__ import annotations
 
+import logging
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -76,10 +80,17 @@ def read_plans(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_client_types(spark: SparkSession, folder: str) -> tuple[DataFrame | None, DataFrame | None]:
-    """(individuals, companies) from their optional Parquet files; either may be None."""
+    """(individuals, companies) from their optional Parquet files; either may be None.
+
+    A type table that cannot be read is logged, and the run goes on without types.
+    """
     base = folder.rstrip("/")
-    individuals = read_optional_parquet(spark, f"{base}/physical.parquet", f"{base}/phisical.parquet")
-    companies = read_optional_parquet(spark, f"{base}/company.parquet")
+    try:
+        individuals = read_optional_parquet(spark, f"{base}/physical.parquet", f"{base}/phisical.parquet")
+        companies = read_optional_parquet(spark, f"{base}/company.parquet")
+    except (PySparkException, Py4JJavaError) as error:
+        logging.getLogger(__name__).warning("client types are left out, a type table cannot be read: %s", error)
+        return None, None
     return individuals, companies
 
 

@@ -9,6 +9,7 @@ from trafficsentry import DEFAULT_MIN_STREAK, DEFAULT_THRESHOLD
 from trafficsentry.functions import truncate_to_hour
 from trafficsentry.operators import clean, enrich, lateness, rollup, scoring
 from trafficsentry.operators.rollup import GROUP_KEYS
+from trafficsentry.session import materialize
 from trafficsentry.sources.tables import SwitchCatalog
 from trafficsentry.streaming.log_tables import latest_per_key, read_log, write_batch
 
@@ -81,8 +82,7 @@ def run_rollup_with_lateness(spark: SparkSession, landing: str, catalog: SwitchC
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean.clean_session_records(batch.select(*LINE_COLUMNS, "landed_at"), catalog, keep_raw=True)
-        with_landing = cleaned.join(batch.select("file_name", "landed_at").distinct(), "file_name", "left")
+        with_landing = clean.clean_session_records(batch, catalog, keep_raw=True, carry=("landed_at",))
         counted = lateness.on_time(F.col("landed_at"), F.col("TurnOn"), lateness_hours)
         write_batch(rollup.hourly_rollup(with_landing, counted), f"{out}/rollup", batch_id)
         _, too_late = lateness.split_on_time(rollup.keep_attributable(with_landing), lateness_hours)
@@ -140,26 +140,30 @@ def read_switch_load(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_distinct_lines(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                       delay: str = "1 hour", files_per_batch: int = 8) -> None:
-    """Pass each distinct line on once; the set of seen lines lives in the
-    checkpointed state store.
+                       files_per_batch: int = 8, every: str | None = None):
+    """Pass each distinct line on once, however late it lands or is delivered again.
 
-    Copies of a line share its file and so its landing time; keying the
-    de-duplication on landed_at too lets the watermark on landed_at expire old
-    state, keeping it bounded by the lines of the recent landing window.
+    Equal lines name the same file, so a batch is compared only with the stored
+    lines of the files it names. The stored lines are the memory of what was seen:
+    nothing expires, and a restart goes on from them.
     """
-    stream = line_stream(spark, landing, files_per_batch).withWatermark("landed_at", delay)
-    deduped = stream.dropDuplicates(LINE_COLUMNS + ["landed_at"]).select(*LINE_COLUMNS)
-    query = (
-        deduped.writeStream.format("parquet").option("path", f"{out}/lines")
-        .option("checkpointLocation", checkpoint).outputMode("append")
-        .trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.select(*LINE_COLUMNS).distinct()
+        stored = read_log(spark, f"{out}/lines")
+        if stored is not None:
+            # A repeated batch must not meet its own first attempt.
+            earlier = stored.where(F.col("batch") < batch_id).join(batch.select("file_name").distinct(), "file_name", "left_semi")
+            lines = lines.subtract(earlier.select(*LINE_COLUMNS))
+            lines = materialize(lines, "distinct-lines")
+        write_batch(lines, f"{out}/lines", batch_id)
+
+    return _run(line_stream(spark, landing, files_per_batch), checkpoint, handle, every)
 
 
 def read_distinct_lines(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(", ".join(LINE_SCHEMA.split(", ")[:6])).parquet(f"{out}/lines")
+    log = read_log(spark, f"{out}/lines")
+    return spark.createDataFrame([], ", ".join(LINE_SCHEMA.split(", ")[:6])) if log is None else log.select(*LINE_COLUMNS)
 
 
 def run_rescoring(spark: SparkSession, landing: str, catalog: SwitchCatalog, out: str, checkpoint: str,
