@@ -64,11 +64,11 @@ def host_scores(seeds: DataFrame, links: DataFrame, damping: float = DAMPING) ->
     seeds has host, trust and distrust (any weights; each is scaled to sum to 1);
     links has source, target and n. Hosts that nothing reaches are left out.
     """
-    totals = seeds.agg(F.sum("trust").alias("all_trust"), F.sum("distrust").alias("all_distrust"))
+    totals = seeds.agg(F.sum("trust"), F.sum("distrust")).first()
     start = materialize(
-        seeds.crossJoin(totals).select("host", F.explode(F.array(
-            F.struct(F.lit("trust").alias("kind"), F.try_divide("trust", "all_trust").alias("rank")),
-            F.struct(F.lit("distrust").alias("kind"), F.try_divide("distrust", "all_distrust").alias("rank")))).alias("s"))
+        seeds.select("host", F.explode(F.array(*[
+            F.struct(F.lit(kind).alias("kind"), F.try_divide(F.col(kind).cast("double"), F.lit(float(total or 0))).alias("rank"))
+            for kind, total in zip(("trust", "distrust"), totals, strict=True)])).alias("s"))
         .select("s.kind", "host", "s.rank").where("rank > 0"), "rank-seeds")
     both = links.where("source != target").select(F.explode(F.array(
         F.struct(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "n"),
