@@ -103,5 +103,7 @@ def test_model_outputs(spark, folder):
     clusters = models.traffic_profile_clusters(spark, folder).collect()
     subs = detection.hourly_rollup(spark, folder).select("IdSubscriber").distinct().count()
     assert len(clusters) == subs and {r.cluster for r in clusters} <= set(range(models.CLUSTERS))
-    scores = models.subscriber_anomaly_scores(spark, folder)
-    assert scores.count() == analytics.subscriber_hourly_series(spark, folder).count()
+    scores = models.subscriber_anomaly_scores(spark, folder).collect()
+    assert len(scores) == analytics.subscriber_hourly_series(spark, folder).count()
+    # Every hour with a ratio is scored, negative ratios and short histories included.
+    assert all(r.ratio_score is not None and r.anomalous is not None for r in scores if r.ratio is not None)

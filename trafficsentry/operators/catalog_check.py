@@ -37,7 +37,7 @@ def switch_catalog_check(psx_attrs: DataFrame) -> DataFrame:
 def assert_referenced_switches_valid(check: DataFrame, codes: DataFrame, code_col: str = "psx_code") -> None:
     """Raise InvalidCatalog when an invalid entry's code occurs among codes."""
     used = codes.select(F.col(code_col).alias("PSX")).where(F.col("PSX").isNotNull()).distinct()
-    bad = check.where(~F.col("valid")).join(used, "PSX", "left_semi").limit(20).collect()
+    bad = check.where(~F.col("valid")).join(used, "PSX", "left_semi").collect()
     if bad:
         listing = ", ".join(f"{r.PSX!r} ({r.problem})" for r in bad)
         raise InvalidCatalog(f"session files refer to invalid switch entries: {listing}")

@@ -16,10 +16,8 @@ from pyspark.sql import functions as F
 
 from trafficsentry.session import materialize
 
-MAX_ROUNDS = 1000
 
-
-def client_link_components(subscribers: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def client_link_components(subscribers: DataFrame) -> DataFrame:
     """One row per distinct client id: its component (smallest client id in it,
     by binary string order), and the numbers of clients and subscriber ids in it."""
     clients = subscribers.where(F.col("IdClient").isNotNull()).select(F.col("IdClient").alias("c")).distinct()
@@ -29,7 +27,7 @@ def client_link_components(subscribers: DataFrame, max_rounds: int = MAX_ROUNDS)
     )
     edges = materialize(edges, "link-edges")
     labels = materialize(clients.select("c", F.col("c").alias("label")), "link-labels")
-    for _ in range(max_rounds):
+    while True:
         sub_label = edges.join(labels, "c").groupBy("s").agg(F.min("label").alias("sl"))
         via_subs = edges.join(sub_label, "s").groupBy("c").agg(F.min("sl").alias("nl"))
         stepped = (
@@ -50,8 +48,6 @@ def client_link_components(subscribers: DataFrame, max_rounds: int = MAX_ROUNDS)
         labels = jumped.select("c", "label")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("clients"))
     subs = edges.join(labels, "c").select("label", "s").distinct().groupBy("label").agg(
         F.count(F.lit(1)).alias("subscribers"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trafficsentry.operators import scoring
 from trafficsentry.plans import detection
+from trafficsentry.session import materialize
 from trafficsentry.sources.tables import SessionTables
 
 # HyperLogLog++ relative standard deviation: 1%, well inside a 5% error bound.
@@ -41,8 +42,10 @@ def approx_top_talkers(spark: SparkSession, folder: str, share: float = HEAVY_SH
     rollup; the grand total is a single number. The totals are exact, so
     every subscriber at or above the share is reported and none below it.
     """
-    per_sub = detection.hourly(SessionTables(spark, folder)).groupBy("IdSubscriber").agg(
-        F.sum("Traffic").alias("est_traffic")
+    # Written once: the grand total and the selection both read it, the lines are read once.
+    per_sub = materialize(
+        detection.hourly(SessionTables(spark, folder)).groupBy("IdSubscriber").agg(F.sum("Traffic").alias("est_traffic")),
+        "subscriber-traffic",
     )
     total = per_sub.agg(F.sum("est_traffic")).first()[0] or 0.0
     return per_sub.where(F.col("est_traffic") >= F.lit(share * total)).select(

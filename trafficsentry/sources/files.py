@@ -20,10 +20,6 @@ from pyspark.sql.types import ArrayType, StructType
 
 from trafficsentry.sources.tables import read_optional_parquet
 
-# Plans have few rows; a column-oriented plan document is turned into rows
-# from its schema, which has one field per plan.
-MAX_PLAN_KEYS = 100_000
-
 
 def _csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", True).option("inferSchema", False).csv(path)
@@ -66,8 +62,6 @@ def read_plans(spark: SparkSession, path: str) -> DataFrame:
         return doc.select(F.inline(F.arrays_zip(*[F.col(f.name).alias(f.name) for f in fields])))
     if fields and all(isinstance(f.dataType, StructType) for f in fields):
         keys = sorted({k.name for f in fields for k in f.dataType.fields}, key=lambda k: (len(k), k))
-        if len(keys) > MAX_PLAN_KEYS:
-            raise ValueError("plan document has too many entries")
         rows = F.array(*[
             F.struct(*[
                 (F.col(f.name)[k] if k in {x.name for x in f.dataType.fields} else F.lit(None)).alias(f.name)

@@ -18,10 +18,6 @@ from trafficsentry.functions.strptime import DEFAULT_DATE_FORMAT
 
 DEFAULT_DELIMITER = ","
 
-# The largest switch catalog that is broadcast and whose formats are compiled
-# into the plan; a catalog holds one row per switch.
-MAX_CATALOG_ROWS = 100_000
-
 
 def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -44,11 +40,10 @@ class SwitchCatalog:
     """The switch catalog, keyed by switch code, ready to join to session lines.
 
     table has one row per code: PSX, IdPSX, Delimiter, DateFormat. A code listed
-    twice keeps its smallest Id (the catalog check reports such codes). The
-    catalog is collected once (its size is checked) and joined as a broadcast
-    local table, so no job reads it again.
+    twice keeps its smallest Id (the catalog check reports such codes). Spark
+    broadcasts the catalog if its size allows, and shuffles otherwise.
     formats and delimiters are the distinct values that lines can be read with,
-    fallbacks included.
+    fallbacks included; only they are collected, as they become part of the plan.
     """
 
     table: DataFrame
@@ -57,20 +52,13 @@ class SwitchCatalog:
 
     @classmethod
     def from_frame(cls, psx_attrs: DataFrame) -> "SwitchCatalog":
-        entries = psx_attrs.select("Id", "PSX", "Delimiter", "DateFormat").limit(MAX_CATALOG_ROWS + 1).collect()
-        if len(entries) > MAX_CATALOG_ROWS:
-            raise ValueError(f"switch catalog has more than {MAX_CATALOG_ROWS} rows")
-        first: dict[str, object] = {}
-        for r in sorted((r for r in entries if r.PSX is not None and r.Id is not None), key=lambda r: r.Id):
-            first.setdefault(r.PSX, r)
-        spark = psx_attrs.sparkSession
-        by_code = spark.createDataFrame(
-            [(r.PSX, int(r.Id), r.Delimiter, r.DateFormat) for r in first.values()],
-            "PSX string, IdPSX int, Delimiter string, DateFormat string",
+        entry = F.struct(F.col("Id").cast("int").alias("IdPSX"), "Delimiter", "DateFormat")
+        by_code = (
+            psx_attrs.where(F.col("PSX").isNotNull() & F.col("Id").isNotNull())
+            .groupBy("PSX").agg(F.min(entry).alias("e")).select("PSX", "e.*")
         )
-        formats = sorted({r.DateFormat for r in entries if r.DateFormat is not None} | {DEFAULT_DATE_FORMAT})
-        delimiters = sorted({r.Delimiter for r in entries if r.Delimiter is not None} | {DEFAULT_DELIMITER})
-        return cls(F.broadcast(by_code), formats, delimiters)
+        used = psx_attrs.agg(F.collect_set("DateFormat").alias("formats"), F.collect_set("Delimiter").alias("delimiters")).first()
+        return cls(by_code, sorted({*used.formats, DEFAULT_DATE_FORMAT}), sorted({*used.delimiters, DEFAULT_DELIMITER}))
 
     def resolve(self, df: DataFrame, code_col: str = "psx_code") -> DataFrame:
         """Add IdPSX, Delimiter and DateFormat by exact code; unmatched codes get a
