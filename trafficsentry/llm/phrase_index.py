@@ -23,6 +23,9 @@ from trafficsentry.session import materialize
 WINDOW_WORDS = 13
 # Terms that one pass over the documents looks for: 16 MB to each task. More terms take more passes.
 TERMS_PER_PASS = 2_000_000
+# Bits of the filter that spares other documents the shuffle to their candidate places: 8 MB, whatever the input.
+FILTER_BITS = 1 << 26
+_PART_BITS = 1 << 15
 
 
 def _window_batches(window: int):
@@ -89,6 +92,30 @@ def _posting_batches(wanted):
     return postings
 
 
+def _filter_slot():
+    return F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+
+
+def _id_filter(ids: DataFrame):
+    """A broadcast bitmap of hashed ids. It has a fixed size: it may let a few other ids through, but holds back none of these."""
+    parts = (
+        ids.select(_filter_slot().alias("slot")).groupBy(F.floor(F.col("slot") / _PART_BITS).alias("part"))
+        .agg(F.bitmap_construct_agg(F.col("slot") % _PART_BITS).alias("bits")))
+    bitmap = np.zeros((FILTER_BITS // _PART_BITS, _PART_BITS // 8), np.uint8)
+    for row in parts.toLocalIterator():
+        bitmap[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return ids.sparkSession.sparkContext.broadcast(bitmap.ravel())
+
+
+def _filtered_batches(wanted):
+    def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slot = batch["slot"].to_numpy()
+            held = (wanted.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1
+            yield batch.select(["id", "text"]).filter(pa.array(held.astype(bool)))
+    return filtered
+
+
 def _confirm_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keeps the places at which a document has all words of the phrase, and counts the words in any of them."""
     for batch in in_parts(batches):
@@ -175,8 +202,9 @@ class PhraseIndex:
         """Documents that hold a whole phrase: id, n_hit (words inside any occurrence) and item_ids in string order."""
         places = materialize(
             self._aligned(0).groupBy("id").agg(F.collect_set(F.struct("start", "size", "phrase")).alias("places")), "places")
+        texts = self.texts.withColumn("slot", _filter_slot()).mapInArrow(_filtered_batches(_id_filter(places)), "id long, text binary")
         found = materialize(
-            self.texts.join(places, "id").mapInArrow(_confirm_batches, "id long, n_hit long, phrases array<long>").where("n_hit > 0"),
+            texts.join(places, "id").mapInArrow(_confirm_batches, "id long, n_hit long, phrases array<long>").where("n_hit > 0"),
             "exact-matches")
         items = (
             found.select("id", F.explode("phrases").alias("phrase"))
