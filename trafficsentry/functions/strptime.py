@@ -1,11 +1,11 @@
 """Parse start times with the strptime-style formats of the switch catalog.
 
 Each switch declares a format such as '%d-%m-%Y %H:%M:%S'. A format is turned
-into a regular expression with one group per directive, following strptime's
-own rules: numeric fields may lack leading zeros, the whole text must match,
-and '%y' reads 69-99 as 19xx and 00-68 as 20xx. The fields are then assembled
-with try_make_timestamp_ntz, so impossible dates such as 31 February give null.
-Everything stays a built-in Spark expression.
+into a regular expression that follows strptime's own rules: numeric fields may
+lack leading zeros, the whole text must match, and '%y' reads 69-99 as 19xx and
+00-68 as 20xx. One replacement puts the fields in ISO order and one cast reads
+them, so impossible dates such as 31 February give null. The expression names
+its input once, which keeps it small wherever Spark repeats it in a plan.
 """
 
 from __future__ import annotations
@@ -75,129 +75,71 @@ def validate_format(fmt: str | None) -> str | None:
     return None
 
 
-def format_regex(fmt: str) -> tuple[str, list[str]]:
-    """The Java regular expression for a format and the directive of each group."""
+_MARK = "\u0001"
+
+
+def iso_rewrite(fmt: str) -> tuple[str, str]:
+    """A Java regular expression for a format, and the replacement that puts its fields in ISO order.
+
+    The fields are followed by a mark and the rest of the text: like strptime, this takes
+    the first match of the fields, and only an empty rest makes it a time. Any other text
+    matches the second branch, which leaves the fields empty.
+    """
     problem = validate_format(fmt)
     if problem is not None:
         raise UnsupportedFormat(f"date format {fmt!r}: {problem}")
     parts = []
-    order: list[str] = []
+    fields = {"Y": "1900", "m": "1", "d": "1", "H": "0", "M": "0", "S": "0"}
+    groups = 0
     for kind, value in _tokens(fmt):
-        if kind == "directive":
-            parts.append("(" + DIRECTIVE_PATTERNS[value] + ")")
-            order.append(value)
-        elif value.isspace():
-            parts.append(r"\s+")
+        if kind == "literal":
+            parts.append(r"\s+" if value.isspace() else re.escape(value))
+            continue
+        groups += 1
+        if value == "d":
+            # Inside a text, a space may stand for the leading zero of a day.
+            parts.append(f"(?:({DIRECTIVE_PATTERNS['d']})|(?<=.) ([1-9]))")
+            fields["d"] = f"${groups}${groups + 1}"
+            groups += 1
+        elif value == "Y":
+            # There is no year 0: it matches, but leaves the field empty.
+            parts.append(f"(?:0000|({DIRECTIVE_PATTERNS['Y']}))")
+            fields["Y"] = f"${groups}"
         else:
-            parts.append(re.escape(value))
+            parts.append(f"({DIRECTIVE_PATTERNS[value]})")
+            fields["Y" if value == "y" else value] = f"${groups}"
     # Runs of whitespace in a format match any run of whitespace, as in strptime.
     pattern = re.sub(r"(\\s\+)+", r"\\s+", "".join(parts))
-    return pattern, order
-
-
-# Canonical field order of a parsed time: 4-digit year, 2-digit year, month,
-# day, hour, minute, second, then whatever text follows the first match.
-_CANONICAL = ["Y", "y", "m", "d", "H", "M", "S"]
-_SENTINEL = "\u0001"
-
-
-def canonical_fields(text: Column, fmt: str) -> Column:
-    """Text rewritten to 'SENTINEL|Y|y|m|d|H|M|S|rest' when the format matches its start.
-
-    The pattern is followed by (.*), so the regex engine takes the first match
-    of the format itself, as strptime does; the time is valid only when the
-    rest is empty. Text that does not match stays unchanged (no sentinel).
-    """
-    pattern, order = format_regex(fmt)
-    refs = []
-    for letter in _CANONICAL:
-        refs.append("$" + str(order.index(letter) + 1) if letter in order else "")
-    refs.append("$" + str(len(order) + 1))
-    replacement = _SENTINEL + "|" + "|".join(refs)
-    return F.regexp_replace(text, F.lit("(?is)^" + pattern + "(.*)$"), F.lit(replacement))
-
-
-def canonical_parts(fields: Column) -> Column:
-    """canonical_fields output split into its nine parts."""
-    return F.split(fields, "\\|", -1)
-
-
-def time_from_parts(parts: Column) -> Column:
-    """TIMESTAMP_NTZ from canonical_parts output; null when unmatched or impossible."""
+    return rf"(?is)^{pattern}(.*)\z|^.*\z", "{Y}-{m}-{d} {H}:{M}:{S}".format(**fields) + f"{_MARK}${groups + 1}"
 
-    def text(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i + 2))
 
-    def part(i: int) -> Column:
-        return text(i).try_cast("int")
+def iso_text(text: Column, fmt: str) -> Column:
+    """Text in one literal format as ISO date and time, a mark and the rest."""
+    pattern, replacement = iso_rewrite(fmt)
+    found = F.regexp_replace(text, F.lit(pattern), F.lit(replacement))
+    if "y" in [value for kind, value in _tokens(fmt) if kind == "directive"]:
+        found = F.regexp_replace(found, "^(?=(?:[0-5][0-9]|6[0-8])-)", "20")
+        found = F.regexp_replace(found, "^(?=(?:69|[7-9][0-9])-)", "19")
+    return found
 
-    yy = part(1)
-    year = (
-        F.when(text(0) != "", part(0))
-        .when(text(1) != "", F.when(yy <= 68, yy + 2000).otherwise(yy + 1900))
-        .otherwise(F.lit(1900))
-    )
 
-    def or_default(i: int, default: int) -> Column:
-        return F.when(text(i) != "", part(i)).otherwise(F.lit(default))
-
-    month, day = or_default(2, 1), or_default(3, 1)
-    hour, minute, second = or_default(4, 0), or_default(5, 0), or_default(6, 0)
-    matched = (
-        (F.try_element_at(parts, F.lit(1)) == F.lit(_SENTINEL))
-        & (F.size(parts) == 9)
-        & (text(7) == "")
-    )
-    parsed = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    # strptime refuses leap seconds and year 0, which make_timestamp would accept.
-    return F.when(matched & (second < 60) & (year >= 1), parsed)
-
-
-def time_from_canonical(fields: Column) -> Column:
-    """TIMESTAMP_NTZ from canonical_fields output; null when unmatched or impossible."""
-    return time_from_parts(canonical_parts(fields))
+def time_of_iso(text: Column) -> Column:
+    """The time in an iso_text without a rest; null for impossible dates too."""
+    return F.regexp_extract(text, f"^([^{_MARK}]+){_MARK}\\z", 1).try_cast("timestamp_ntz")
 
 
 def strptime_column(text: Column, fmt: str) -> Column:
     """Parse text with one literal strptime format into TIMESTAMP_NTZ; null on failure."""
-    return time_from_canonical(canonical_fields(text, fmt))
+    return time_of_iso(iso_text(text, fmt))
 
 
-def fields_with_formats(text: Column, format_col: Column, formats: list[str]) -> Column:
-    """canonical_fields of text under the per-row format in format_col.
+def parse_with_formats(text: Column, format_col: Column, formats: list[str]) -> Column:
+    """Parse text with the per-row format in format_col into TIMESTAMP_NTZ; null on failure.
 
     formats lists the distinct formats that can occur (from the catalog plus the
     fallback), one rewrite branch each; unparseable formats give null.
     """
-    fields = None
-    for fmt in sorted(set(f for f in formats if f is not None)):
-        if validate_format(fmt) is not None:
-            continue
-        cond = format_col == F.lit(fmt)
-        val = canonical_fields(text, fmt)
-        fields = F.when(cond, val) if fields is None else fields.when(cond, val)
-    if fields is None:
-        return F.lit(None).cast("string")
-    return fields
-
-
-def parse_with_formats(text: Column, format_col: Column, formats: list[str]) -> Column:
-    """Parse text with the per-row format in format_col (a single expression).
-
-    Jobs over large tables use with_parsed_time instead, which keeps the
-    rewrite in its own column so it appears once in the plan.
-    """
-    return time_from_canonical(fields_with_formats(text, format_col, formats))
-
-
-def with_parsed_time(df, text_col: str, format_col: str, formats: list[str], out_col: str):
-    """df with out_col = text_col parsed under the per-row format in format_col.
-
-    The rewrite and its split are separate columns, so the regular expressions
-    appear once in the plan however often the assembly refers to the parts.
-    """
-    return (
-        df.withColumn("_ts_parts", canonical_parts(fields_with_formats(F.col(text_col), F.col(format_col), formats)))
-        .withColumn(out_col, time_from_parts(F.col("_ts_parts")))
-        .drop("_ts_parts")
-    )
+    found = F.when(F.lit(False), F.lit(None).cast("string"))
+    for fmt in sorted({f for f in formats if validate_format(f) is None}):
+        found = found.when(format_col == F.lit(fmt), iso_text(text, fmt))
+    return time_of_iso(found)

@@ -5,13 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trafficsentry.functions import byte_count, switch_code
-from trafficsentry.functions.strptime import (
-    DEFAULT_DATE_FORMAT,
-    canonical_parts,
-    fields_with_formats,
-    time_from_parts,
-)
+from trafficsentry.functions import byte_count, parse_with_formats, switch_code
+from trafficsentry.functions.strptime import DEFAULT_DATE_FORMAT
 from trafficsentry.sources.tables import SwitchCatalog
 
 CLEAN_COLUMNS = [
@@ -32,8 +27,7 @@ def clean_session_records(records: DataFrame, catalog: SwitchCatalog, keep_raw:
     TurnOn is StartSession read with the switch's DateFormat (the fallback format
     when the switch is unknown); UpTx and DownTx are the decimal numbers in their
     texts, 0 for junk; Traffic is their sum. With keep_raw the raw byte texts
-    stay as RawUpTx and RawDownTx; the columns in carry stay as they are. The work is three projections around one
-    broadcast join, so the plan stays small to analyse.
+    stay as RawUpTx and RawDownTx; the columns in carry stay as they are.
     """
     tagged = records.select(
         "file_name", "IdSession", "IdSubscriber", "StartSession", "UpTx", "DownTx",
@@ -45,13 +39,12 @@ def clean_session_records(records: DataFrame, catalog: SwitchCatalog, keep_raw:
     raw = [F.col("UpTx").alias("RawUpTx"), F.col("DownTx").alias("RawDownTx")] if keep_raw else []
     step = joined.select(
         "file_name", "psx_code", "IdPSX", "IdSession", "IdSubscriber", "StartSession",
-        canonical_parts(fields_with_formats(F.col("StartSession"), fmt, catalog.formats)).alias("_ts_parts"),
+        parse_with_formats(F.col("StartSession"), fmt, catalog.formats).alias("TurnOn"),
         byte_count(F.col("UpTx")).alias("UpTx"), byte_count(F.col("DownTx")).alias("DownTx"), *raw, *carry,
     )
     return step.select(
         "file_name", "psx_code", "IdPSX", "IdSession", "IdSubscriber", "StartSession",
-        time_from_parts(F.col("_ts_parts")).alias("TurnOn"),
-        "UpTx", "DownTx", (F.col("UpTx") + F.col("DownTx")).alias("Traffic"),
+        "TurnOn", "UpTx", "DownTx", (F.col("UpTx") + F.col("DownTx")).alias("Traffic"),
         *(["RawUpTx", "RawDownTx"] if keep_raw else []), *carry,
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trafficsentry.functions import epoch_seconds_of_ntz, hour_number, safe_ratio
+from trafficsentry.functions import epoch_seconds_of_ntz, hour_number, safe_ratio, truncate_to_hour
 from trafficsentry.operators import episodes, scoring, topk
 from trafficsentry.plans import detection
 from trafficsentry.session import materialize
@@ -231,7 +231,7 @@ def disabled_plan_traffic(spark: SparkSession, folder: str) -> DataFrame:
     links = (
         tables.subscribers().select(F.col("IdOnPSX").alias("IdSubscriber"), F.col("IdClient").alias("UID"))
         .join(tables.accounts().select(F.col("Id").alias("UID"), F.col("IdPlan").cast("int").alias("IdPlan")), "UID")
-        .join(F.broadcast(off), "IdPlan")
+        .join(off, "IdPlan")
         .where(F.col("IdSubscriber").isNotNull())
         .select("IdSubscriber", "UID", "IdPlan").distinct()
     )
@@ -295,23 +295,19 @@ def with_landing(tables: SessionTables, lines: DataFrame) -> DataFrame:
 def late_line_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per switch and day: lines landing more than 6 or 24 hours after their start hour."""
     tables = SessionTables(spark, folder)
-    c = with_landing(tables, detection.cleaned(tables).where(F.col("IdPSX").isNotNull()))
+    # A file lands at one time, so its lines of an hour are late together: they are counted before the join.
+    per_hour = detection.cleaned(tables).groupBy("file_name", "IdPSX", truncate_to_hour(F.col("TurnOn")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("TurnOn").alias("first_start"))
+    c = with_landing(tables, per_hour.where(F.col("IdPSX").isNotNull() & F.col("first_start").isNotNull()))
     landed = F.unix_seconds(F.col("landed_at")).cast("double")
-    start = epoch_seconds_of_ntz(F.col("TurnOn"))
-    hour_end = (hour_number(F.col("TurnOn")) + 1).cast("double") * 3600.0
-    # Unparsed times form a null day group, dropped by a test on the aggregate.
-    return (
-        c.groupBy("IdPSX", F.col("TurnOn").cast("date").alias("day"))
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_if(landed - hour_end > 6 * 3600.0).alias("late_6h"),
-            F.count_if(landed - hour_end > 24 * 3600.0).alias("late_24h"),
-            F.max((landed - start) / 3600.0).alias("max_delay_hours"),
-            F.count("TurnOn").alias("_timed"),
-        )
-        .where(F.col("_timed") > 0)
-        .drop("_timed")
-    )
+    hour_end = (hour_number(F.col("hour")) + 1).cast("double") * 3600.0
+
+    def later_than(hours: int) -> F.Column:
+        return F.sum(F.when(landed - hour_end > hours * 3600.0, F.col("n")).otherwise(F.lit(0)))
+
+    return c.groupBy("IdPSX", F.col("hour").cast("date").alias("day")).agg(
+        F.sum("n").alias("lines"), later_than(6).alias("late_6h"), later_than(24).alias("late_24h"),
+        F.max((landed - epoch_seconds_of_ntz(F.col("first_start"))) / 3600.0).alias("max_delay_hours"))
 
 
 def file_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:

@@ -129,10 +129,13 @@ def start_time_failures(spark: SparkSession, folder: str) -> DataFrame:
 def session_split_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions spread over several files, hours, subscribers or switches."""
     c = detection.cleaned(SessionTables(spark, folder)).where(F.col("IdSession").isNotNull())
-    agg = c.groupBy("IdSession").agg(
-        F.count(F.lit(1)).alias("lines"),
+    # Lines of the same file, hour, subscriber and switch collapse before the distinct counts multiply rows.
+    places = c.groupBy("IdSession", "file_name", truncate_to_hour(F.col("TurnOn")).alias("hour"), "IdSubscriber", "IdPSX").agg(
+        F.count(F.lit(1)).alias("n"))
+    agg = places.groupBy("IdSession").agg(
+        F.sum("n").alias("lines"),
         F.count_distinct("file_name").alias("files"),
-        F.count_distinct(truncate_to_hour(F.col("TurnOn"))).alias("hours"),
+        F.count_distinct("hour").alias("hours"),
         F.count_distinct("IdSubscriber").alias("subscribers"),
         F.count_distinct("IdPSX").alias("switches"),
     )
