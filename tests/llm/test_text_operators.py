@@ -67,6 +67,17 @@ def test_near_duplicate_groups_equal_all_pairs(docs, texts):
     assert [(r.n_shingles, r.component_id, r.kept) for r in got] == [(len(s), c, c == n) for n, (s, c) in enumerate(zip(sets, label, strict=True))]
 
 
+def test_every_member_outside_the_main_component_is_compared(spark):
+    # One bucket: 300 members of the main component, and 200 others of which each resembles one of the 300.
+    rng = np.random.default_rng(1)
+    bins = rng.integers(0, 1 << 32, (500, near_duplicates.BINS), np.uint32)
+    bins[300:, 10:] = bins[:200, 10:]
+    members = spark.createDataFrame([(1, n, 100, 0 if n < 300 else n) for n in range(500)], "bucket long, id long, n_shingles long, label long")
+    marks = spark.createDataFrame([(n, bytearray(row.tobytes())) for n, row in enumerate(bins)], "id long, marks binary")
+    got = {(r.a, r.b) for r in near_duplicates.outside_pairs(members, marks, 85).collect()}
+    assert got == {(n, n + 300) for n in range(200)}
+
+
 def test_chains_of_links_become_one_component(spark):
     nodes = spark.createDataFrame([(n,) for n in range(60)], "node long")
     links = spark.createDataFrame([(n, n + 1) for n in range(10, 50)], "a long, b long")

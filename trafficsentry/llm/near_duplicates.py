@@ -14,10 +14,10 @@ form components, of which one document is kept.
    compared with every other member. A group of n near copies thus costs n pairs,
    and the text that the copies derive from tends to be the centre.
 4. What a star can miss is a link between two members of which one is not linked
-   to the centre. The sets in shared buckets are therefore dealt into 64 narrower
-   buckets of 12 bins. There two members outside the bucket's main component, drawn
-   anew for each bucket, are centres for the members of other components. Two linked
-   sets share nine such buckets on average, and each outsider is a centre in many.
+   to the centre. Each member outside its bucket's main component is therefore
+   compared with all members of other components. This is done on the 128 bins, in
+   blocks of bounded size, so that a large bucket is shared out among tasks and only
+   pairs that agree in enough bins become rows.
 5. Candidate pairs are confirmed on the full sets.
 
 Pairs, sets and labels are written to the shared checkpoint folder between the
@@ -26,6 +26,7 @@ steps; nothing is collected to Spark's driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,8 +42,8 @@ SIMILARITY_PERCENT = 85
 BINS = 128
 BAND_BINS = 5
 BANDS = BINS // BAND_BINS
-NARROW_BAND_BINS = 12
-NARROW_BANDS = 64
+BLOCK_SETS = 128
+MISSED = 1e-6
 
 
 def distinct_shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +96,6 @@ def signatures(values: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 _BANDS = np.arange(BANDS * BAND_BINS).reshape(BANDS, BAND_BINS)
-_NARROW_BANDS = np.random.default_rng(11).permuted(np.tile(np.arange(BINS), (NARROW_BANDS, 1)), axis=1)[:, :NARROW_BAND_BINS]
 
 
 def _band_keys(table: np.ndarray, bands: np.ndarray) -> pa.Array:
@@ -131,11 +131,42 @@ def _shingle_batches(size: int):
             values, first = distinct_shingles(find_words(*text_bytes(batch["text"]), SPACED_FOLDED), size)
             packed = pa.LargeBinaryArray.from_buffers(
                 pa.large_binary(), len(batch), [None, pa.py_buffer((first * 8).astype(np.int64)), pa.py_buffer(values)])
-            keys = _band_keys(signatures(values, first), _NARROW_BANDS)
-            yield pa.RecordBatch.from_arrays([batch["id"], packed.cast(pa.binary()), keys], ["id", "shingles", "bands"])
+            marks = pa.array([row.tobytes() for row in signatures(values, first).astype(np.uint32)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["id"], packed.cast(pa.binary()), marks], ["id", "shingles", "marks"])
     return shingles
 
 
+def least_equal_bins(percent: int) -> int:
+    """The number of equal bins that a pair at the limit falls short of once in a million times."""
+    chance, below = percent / 100, 0.0
+    for equal in range(BINS + 1):
+        below += math.comb(BINS, equal) * chance**equal * (1 - chance) ** (BINS - equal)
+        if below > MISSED:
+            return equal
+    return BINS
+
+
+def _compare_batches(percent: int):
+    least = least_equal_bins(percent)
+
+    def columns(block: pa.ListScalar) -> tuple[np.ndarray, ...]:
+        ids, labels, sizes, marks = block.values.flatten()
+        return *(x.to_numpy() for x in (ids, labels, sizes)), np.frombuffer(b"".join(marks.to_pylist()), np.uint32).reshape(-1, BINS)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = [np.zeros((2, 0), np.int64)]
+            for outside, everyone in zip(batch["outside"], batch["everyone"], strict=True):
+                ids, labels, sizes, marks = columns(everyone)
+                for own, label, size, mark in zip(*columns(outside), strict=True):
+                    near = np.flatnonzero((labels != label) & (np.minimum(sizes, size) * 100 >= np.maximum(sizes, size) * percent))
+                    near = ids[near[(marks[near] == mark).sum(axis=1) >= least]]
+                    pairs.append(np.stack([np.minimum(near, own), np.maximum(near, own)]))
+            a, b = np.unique(np.concatenate(pairs, axis=1), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+    return compare
+
+
 def _confirm_batches(percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -228,6 +259,28 @@ def _pairs(candidates: DataFrame, percent: int) -> DataFrame:
         F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
+def _blocks(members: DataFrame, count: str, name: str) -> DataFrame:
+    """The members of each bucket, count in all, in lists of about BLOCK_SETS."""
+    block = F.pmod(F.xxhash64("id"), F.ceil(F.col(count) / BLOCK_SETS))
+    return members.groupBy("bucket", block.alias("block")).agg(
+        F.collect_list(F.struct("id", "label", "n_shingles", "marks")).alias(name)).drop("block")
+
+
+def outside_pairs(members: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """Likely links (a, b) between each member outside its bucket's main component and all members of other components.
+
+    members has bucket, id, n_shingles and label; marks has each id's bins.
+    """
+    placed = materialize(members, "labelled-members")
+    main = (
+        placed.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("size"))
+        .groupBy("bucket").agg(F.sum("size").alias("all"), F.max(F.struct("size", "label")).alias("main"))
+        .where("all > main.size").select("bucket", "all", (F.col("all") - F.col("main.size")).alias("others"), F.col("main.label").alias("main")))
+    placed = placed.join(main, "bucket").join(marks.select("id", "marks"), "id")
+    blocks = _blocks(placed.where("label != main"), "others", "outside").join(_blocks(placed, "all", "everyone"), "bucket")
+    return blocks.select("outside", "everyone").mapInArrow(_compare_batches(percent), "a long, b long").distinct()
+
+
 def _links(texts: DataFrame, sets: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     """Confirmed links between distinct sets, enough to connect all that are linked."""
     members = sets.select("id", "n_shingles", F.explode("bands").alias("bucket"))
@@ -237,7 +290,7 @@ def _links(texts: DataFrame, sets: DataFrame, percent: int, shingle_words: int)
     nodes = materialize(rank, "bucket-members")
     shingles = materialize(
         texts.join(nodes, "id", "left_semi")
-        .mapInArrow(_shingle_batches(shingle_words), "id long, shingles binary, bands array<long>"), "shingles")
+        .mapInArrow(_shingle_batches(shingle_words), "id long, shingles binary, marks binary"), "shingles")
 
     ranked = members.drop("size").join(nodes.select("id", "rank"), "id")
     centres = ranked.groupBy("bucket").agg(F.max(F.struct("rank", (-F.col("id")).alias("id"), "n_shingles")).alias("c"))
@@ -246,19 +299,5 @@ def _links(texts: DataFrame, sets: DataFrame, percent: int, shingle_words: int)
     links = _confirmed(_pairs(stars, percent), shingles, percent)
 
     labels = linked_components(nodes.select(F.col("id").alias("node")), links)
-    narrow = materialize(
-        shingles.select("id", F.explode("bands").alias("bucket"))
-        .join(labels.withColumnRenamed("node", "id"), "id").join(nodes.select("id", "n_shingles"), "id"), "narrow-buckets")
-    main = (
-        narrow.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("size"))
-        .groupBy("bucket").agg(F.count(F.lit(1)).alias("components"), F.max(F.struct("size", "label")).alias("main"))
-        .where("components > 1").select("bucket", F.col("main.label").alias("main")))
-    narrow = narrow.join(main, "bucket")
-    member = F.struct(F.col("id").alias("other"), F.col("n_shingles").alias("other_size"), F.col("label").alias("other_label"))
-    draw = F.xxhash64("id", "bucket")
-    centres = (
-        narrow.where("label != main").groupBy("bucket")
-        .agg(F.array_distinct(F.array(F.min_by(member, draw), F.max_by(member, draw))).alias("centres"))
-        .select("bucket", F.inline("centres")))
-    outside = narrow.join(centres, "bucket").where("label != other_label")
-    return links.union(_confirmed(_pairs(outside, percent), shingles, percent))
+    pairs = outside_pairs(members.drop("size").join(labels.withColumnRenamed("node", "id"), "id"), shingles, percent)
+    return links.union(_confirmed(pairs, shingles, percent))
