@@ -133,6 +133,16 @@ def test_mix_meets_its_targets(docs, texts):
     assert got == by_id(source_mix.mix_sources(docs.repartition(3)))
 
 
+def test_a_very_long_document_does_not_end_the_draw(spark):
+    # Made up: in source a, one text is longer than all others together.
+    rows = [(n, "w " * 100, "a") for n in range(60)] + [(60, "w " * 9000, "a")] + [(n, "w " * 100, "b") for n in range(100, 160)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(3):
+        got = source_mix.mix_sources(docs, weights=(1.0, 2.0), seed=seed).where("source = 'a'").collect()
+        reachable = min(abs(100 * short + 9000 * long - got[0].target) for short in range(61) for long in (0, 1))
+        assert abs(sum(r.taken for r in got) - got[0].target) <= max(50, reachable)
+
+
 def test_targets_reshare_what_small_sources_cannot_take(spark):
     sources = spark.createDataFrame([("a", 10), ("b", 500), ("c", 490), (None, 0)], "source string, source_size long")
     got = {r.source: r.target for r in source_mix.source_targets(sources).collect()}

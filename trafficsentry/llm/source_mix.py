@@ -4,7 +4,8 @@ Each source gets a budget of words by its weight, at most three times its own si
 A budget is filled with complete epochs first: every document once, or twice. What is
 left is a weighted sample without replacement (Efraimidis-Spirakis): each document
 draws an exponential key scaled by its quality weight, and documents are taken in key
-order while they fit the budget; one more, of the size that is still open, closes it.
+order, passing over those that are longer than what is still open; one more, of the
+size nearest to what no other fits, closes the budget.
 The draw depends on the document's id alone, so repeated runs agree.
 
 A source may hold a third of all documents: its running sum is made from sorted
@@ -73,6 +74,18 @@ def _of_source(rows: DataFrame, sources: DataFrame, *columns: str, how: str = "i
     return rows.alias("p").join(sources.alias("s"), F.expr("p.source <=> s.source"), how).select("p.*", *(f"s.{c}" for c in columns))
 
 
+def _with_words_up_to(rows: DataFrame, column: str) -> DataFrame:
+    """Adds up_to, the sum of column over a source's rows in key order, each row included."""
+    earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("source", "range").agg(F.sum(column).alias("words")).select(
+        "source", "range", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("offset"))
+    within = Window.partitionBy("source", "range").orderBy("key", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        rows.withColumn("up_to", F.sum(column).over(within)).alias("p")
+        .join(offsets.alias("o"), F.expr("p.source <=> o.source and p.range = o.range"))
+        .select("p.*", "o.offset").withColumn("up_to", F.col("up_to") + F.col("offset")).drop("offset"))
+
+
 def mix_sources(
     docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_epochs: int = MOST_EPOCHS, seed: int = 17,
     id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
@@ -96,20 +109,22 @@ def mix_sources(
     keyed = sized.withColumn("key", -F.log(draw) / F.col("quality"))
     ranges = materialize(
         keyed.repartitionByRange("source", "key", "id").withColumn("range", F.spark_partition_id()), "sorted-ranges")
-    earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = ranges.groupBy("source", "range").agg(F.sum("size").alias("words")).select(
-        "source", "range", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("source", "range").orderBy("key", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = ranges.withColumn("ahead", F.sum("size").over(within) - F.col("size"))
-    placed = placed.alias("p").join(offsets.alias("o"), F.expr("p.source <=> o.source and p.range = o.range")).select("p.*", "o.offset")
     epochs = F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
     rest = F.col("target") - epochs * F.col("source_size")
     budgeted = materialize(
-        _of_source(placed, targets, "source_size", "target").withColumn("epochs", epochs.cast("int")).withColumn("rest", rest)
-        .withColumn("drawn", F.col("offset") + F.col("ahead") + F.col("size") <= F.col("rest")), "budgeted")
+        _of_source(_with_words_up_to(ranges, "size"), targets, "source_size", "target").withColumn("epochs", epochs.cast("int")).withColumn("rest", rest)
+        .withColumn("drawn", F.col("up_to") <= F.col("rest")).drop("up_to"), "budgeted")
+    # The first document that is too long ends a draw; it goes on with the later ones that fit what is left.
+    while True:
+        left = materialize(
+            budgeted.groupBy("source").agg((F.first("rest") - F.coalesce(F.sum(F.when(F.col("drawn"), F.col("size"))), F.lit(0))).alias("left")), "budget-left")
+        fitting = _of_source(budgeted, left, "left").withColumn("words", F.when(F.expr("not drawn and size <= left"), F.col("size")).otherwise(0))
+        if fitting.where("words > 0").isEmpty():
+            break
+        budgeted = materialize(
+            _with_words_up_to(fitting, "words").withColumn("drawn", F.expr("drawn or words > 0 and up_to <= left"))
+            .drop("left", "words", "up_to"), "budgeted")
     # What the drawn documents leave open goes to the one whose size comes nearest to it, if that brings the source closer.
-    left = materialize(
-        budgeted.groupBy("source").agg((F.first("rest") - F.coalesce(F.sum(F.when(F.col("drawn"), F.col("size"))), F.lit(0))).alias("left")), "budget-left")
     others = _of_source(budgeted.where("not drawn and size > 0"), left, "left")
     last = materialize(
         others.withColumn("off", F.abs(F.col("size") - F.col("left"))).where("off < left")
