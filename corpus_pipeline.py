@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from trafficsentry.llm import near_duplicates, phrase_index, site_quality, source_mix, token_files
 from trafficsentry.session import checkpoint_folder
 
+# Documents whose runs of five words are at least this similar are near copies.
+NEAR_COPY_PERCENT = 80
+
 
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of docs whose doc_id is in chosen."""
@@ -35,7 +38,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies."""
-    return _only(docs, near_duplicates.near_duplicate_groups(docs).where("kept"))
+    return _only(docs, near_duplicates.near_duplicate_groups(docs, percent=NEAR_COPY_PERCENT).where("kept"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

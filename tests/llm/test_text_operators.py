@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from trafficsentry.llm import license_notices, line_labels, near_duplicates, phrase_index, repeated_passages, site_quality, source_mix, token_files
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -78,6 +79,13 @@ def test_every_member_outside_the_main_component_is_compared(spark):
     assert got == {(n, n + 300) for n in range(200)}
 
 
+def test_near_copies_at_four_fifths_are_dropped(spark):
+    words = [f"w{n}" for n in range(104)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:86])), (3, " ".join(words[:60]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()} == {1, 3}
+
+
 def test_chains_of_links_become_one_component(spark):
     nodes = spark.createDataFrame([(n,) for n in range(60)], "node long")
     links = spark.createDataFrame([(n, n + 1) for n in range(10, 50)], "a long, b long")

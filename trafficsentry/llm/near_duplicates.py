@@ -8,8 +8,9 @@ form components, of which one document is kept.
    thousand exact copies cost one comparison, not half a million.
 2. One hash pass gives each set 128 bins with the smallest hash in each (one
    permutation); empty bins borrow from a non-empty one in an order fixed per bin
-   (optimal densification). Five bins form a band; sets that agree on a band share
-   a bucket. At similarity 0.85 the 25 bands miss a pair once in two million.
+   (optimal densification). A few bins form a band; sets that agree on a band share
+   a bucket. Bands are as wide as they can be while they miss a pair at the limit at
+   most once in a million: five bins for 0.85, four for 0.80.
 3. Each bucket is a star: its centre, the member that shares the most buckets, is
    compared with every other member. A group of n near copies thus costs n pairs,
    and the text that the copies derive from tends to be the centre.
@@ -40,8 +41,6 @@ from trafficsentry.session import materialize
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
 BINS = 128
-BAND_BINS = 5
-BANDS = BINS // BAND_BINS
 BLOCK_SETS = 128
 MISSED = 1e-6
 
@@ -95,7 +94,10 @@ def signatures(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return table.reshape(-1, BINS)
 
 
-_BANDS = np.arange(BANDS * BAND_BINS).reshape(BANDS, BAND_BINS)
+def bands_for(percent: int) -> np.ndarray:
+    """The bins of each band: the widest bands that miss a pair at the limit at most once in a million."""
+    width = next((w for w in range(BINS, 1, -1) if (1 - (percent / 100) ** w) ** (BINS // w) <= MISSED), 1)
+    return np.arange(BINS // width * width).reshape(-1, width)
 
 
 def _band_keys(table: np.ndarray, bands: np.ndarray) -> pa.Array:
@@ -109,14 +111,16 @@ def _band_keys(table: np.ndarray, bands: np.ndarray) -> pa.Array:
     return pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel().view(np.int64)), len(bands)).cast(pa.list_(pa.int64()))
 
 
-def _sign_batches(size: int):
+def _sign_batches(size: int, percent: int):
+    bands = bands_for(percent)
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches):
             values, first = distinct_shingles(find_words(*text_bytes(batch["text"]), SPACED_FOLDED), size)
             counts = np.diff(first)
             # Two sums over the distinct hashes name the set; with its size they tell sets apart.
             sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(v, dtype=np.uint64)]) for v in (values, mix(values))]
-            keys = _band_keys(signatures(values, first), _BANDS)
+            keys = _band_keys(signatures(values, first), bands)
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array(counts.astype(np.int64))]
                 + [pa.array((s[first[1:]] - s[first[:-1]]).view(np.int64)) for s in sums] + [keys],
@@ -224,7 +228,7 @@ def near_duplicate_groups(
     """
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("binary").alias("text"))
     signed = materialize(
-        texts.mapInArrow(_sign_batches(shingle_words), "id long, n_shingles long, sum1 long, sum2 long, bands array<long>"),
+        texts.mapInArrow(_sign_batches(shingle_words, percent), "id long, n_shingles long, sum1 long, sum2 long, bands array<long>"),
         "signatures")
     same = ["n_shingles", "sum1", "sum2"]
     sets = materialize(
