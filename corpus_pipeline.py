@@ -6,7 +6,7 @@ return the columns of documents; the last stage returns the list of written docu
 folder holds the tables that stages consult: labels and benchmark.
 
 Documents are judged by their ids: rows that repeat an id stay or go together, and a
-null id counts as an id. Nulls in other columns, empty texts and an empty table pass
+null id counts as an id; only near copies without an id are judged row by row. Nulls in other columns, empty texts and an empty table pass
 through each stage as its operator describes.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficsentry.llm import near_duplicates, phrase_index, site_quality, source_mix, token_files
+from trafficsentry.llm.row_keys import with_row_keys
 from trafficsentry.session import checkpoint_folder
 
 # Documents whose runs of five words are at least this similar are near copies.
@@ -38,7 +39,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies."""
-    return _only(docs, near_duplicates.near_duplicate_groups(docs, percent=NEAR_COPY_PERCENT).where("kept"))
+    keyed = with_row_keys(docs, "doc_id", "_key")
+    groups = near_duplicates.near_duplicate_groups(keyed, percent=NEAR_COPY_PERCENT, id_column="_key")
+    return keyed.join(groups.where("kept").select("_key"), "_key", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

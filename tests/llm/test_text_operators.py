@@ -86,6 +86,18 @@ def test_near_copies_at_four_fifths_are_dropped(spark):
     assert {r.doc_id for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()} == {1, 3}
 
 
+def test_documents_without_an_id_count_like_others(spark):
+    # Made up: a text with and without an id, and two texts that only rows without an id have.
+    a, b, c = (" ".join(f"{x}{n}" for n in range(50)) for x in "abc")
+    docs = spark.createDataFrame([(1, a), (2, a), (None, a), (None, b), (None, b), (None, c)], "doc_id long, text string")
+    groups = near_duplicates.near_duplicate_groups(docs).collect()
+    assert sorted((r.doc_id or 0, r.kept) for r in groups) == [(0, False), (0, False), (0, True), (0, True), (1, True), (2, False)]
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, b), (0, c), (1, a)]
+    passages = repeated_passages.without_repeated_passages(docs).collect()
+    assert sorted((r.doc_id or 0, r.n_removed) for r in passages) == [(0, 0), (0, 50), (0, 50), (0, 50), (1, 50), (2, 50)]
+
+
 def test_chains_of_links_become_one_component(spark):
     nodes = spark.createDataFrame([(n,) for n in range(60)], "node long")
     links = spark.createDataFrame([(n, n + 1) for n in range(10, 50)], "a long, b long")

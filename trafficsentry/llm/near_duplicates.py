@@ -35,6 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trafficsentry.llm.row_keys import with_row_keys
 from trafficsentry.llm.words import SPACED_FOLDED, Words, find_words, in_parts, mix, text_bytes, whole_windows, window_hashes
 from trafficsentry.session import materialize
 
@@ -122,9 +123,9 @@ def _sign_batches(size: int, percent: int):
             sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(v, dtype=np.uint64)]) for v in (values, mix(values))]
             keys = _band_keys(signatures(values, first), bands)
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(counts.astype(np.int64))]
+                [batch["id"], batch["named"], pa.array(counts.astype(np.int64))]
                 + [pa.array((s[first[1:]] - s[first[:-1]]).view(np.int64)) for s in sums] + [keys],
-                ["id", "n_shingles", "sum1", "sum2", "bands"],
+                ["id", "named", "n_shingles", "sum1", "sum2", "bands"],
             )
     return sign
 
@@ -224,11 +225,13 @@ def near_duplicate_groups(
     (whether it is the one of its component). Only A-Z are folded to lower case;
     words end at ASCII white space. Texts that are null, empty or blank have no
     shingles and are linked with nothing. Rows that repeat an id are the same
-    node. An empty table gives an empty result. Other columns are ignored.
+    node; rows without an id are nodes of their own, and a component of such rows
+    alone has a number from 2^62 on as its component_id. An empty table gives an empty result. Other columns are ignored.
     """
-    texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("binary").alias("text"))
+    texts = with_row_keys(docs.select(F.col(id_column).alias("own_id"), F.col(text_column).cast("binary").alias("text")), "own_id", "id")
+    texts = texts.select("id", F.col("own_id").isNotNull().alias("named"), "text")
     signed = materialize(
-        texts.mapInArrow(_sign_batches(shingle_words, percent), "id long, n_shingles long, sum1 long, sum2 long, bands array<long>"),
+        texts.mapInArrow(_sign_batches(shingle_words, percent), "id long, named boolean, n_shingles long, sum1 long, sum2 long, bands array<long>"),
         "signatures")
     same = ["n_shingles", "sum1", "sum2"]
     sets = materialize(
@@ -240,7 +243,7 @@ def near_duplicate_groups(
     return (
         signed.drop("bands").join(by_set, same, "left")
         .select(
-            F.col("id").alias(id_column), "n_shingles", F.coalesce("label", "id").alias("component_id"),
+            F.when(F.col("named"), F.col("id")).alias(id_column), "n_shingles", F.coalesce("label", "id").alias("component_id"),
             (F.coalesce("label", "id") == F.col("id")).alias("kept"),
         )
     )

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trafficsentry.llm.row_keys import with_row_keys
 from trafficsentry.llm.words import SPACED, Words, find_words, in_parts, mix, text_bytes, whole_windows, window_hashes
 
 WINDOW_WORDS = 35
@@ -241,18 +242,19 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, id_co
     copy of a repeated passage goes, the first included. Words end at ASCII white
     space and are compared as they are. Null, empty and blank texts have no words
     and give an empty kept_text. Texts shorter than a window lose nothing. A row that
-    repeats an id must repeat its text too: both are then removed as copies. Other
-    columns are ignored; an empty table gives an empty result.
+    repeats an id must repeat its text too: both are then removed as copies.
+    Rows without an id are documents of their own. Other columns are ignored; an empty table gives an empty result.
     """
-    texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("binary").alias("text"))
+    texts = with_row_keys(docs.select(F.col(id_column).alias("own_id"), F.col(text_column).cast("binary").alias("text")), "own_id", "id")
+    texts = texts.select("id", F.col("own_id").isNotNull().alias("named"), "text")
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     cells = min(max(1 << (size // BYTES_PER_CELL).bit_length(), LEAST_CELLS), MOST_CELLS)
     buckets = max(64, size // _BYTES_PER_BUCKET)
     sketch = docs.sparkSession.sparkContext.broadcast(_sketch(texts, window, cells))
     runs = (
-        texts.where("id is not null").mapInArrow(_candidate_batches(window, cells, sketch, buckets), _SENT)
+        texts.select("id", "text").mapInArrow(_candidate_batches(window, cells, sketch, buckets), _SENT)
         .groupBy("bucket").applyInArrow(_settle_bucket, _FOUND)
         .groupBy("id").agg(F.collect_list(F.struct("start", "length")).alias("runs")))
     return (
-        texts.join(runs, "id", "left").mapInArrow(_strip_batches(window), "id long, n_words long, n_removed long, kept binary")
+        texts.join(runs, "id", "left").withColumn("id", F.when(F.col("named"), F.col("id"))).mapInArrow(_strip_batches(window), "id long, n_words long, n_removed long, kept binary")
         .select(F.col("id").alias(id_column), "n_words", "n_removed", F.col("kept").cast("string").alias("kept_text")))
