@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficsentry.llm import (
-    host_trust, license_notices, line_labels, near_duplicates, phrase_index, repeated_passages, site_quality, source_mix, token_files,
+    exact_copies, host_trust, license_notices, line_labels, near_duplicates, phrase_index, repeated_passages, site_quality, source_mix,
+    token_files, whitening,
 )
 
 
@@ -69,3 +70,13 @@ def line_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document names, exactly or nearly."""
     return license_notices.notice_labels(_table(spark, folder, "documents"))
+
+
+def exact_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the latest document of the same text, letter case aside."""
+    return exact_copies.exact_copy_groups(_table(spark, folder, "documents"), keep_largest=True)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their leading principal components, each scaled to unit variance."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
