@@ -155,3 +155,9 @@ def report(scored: pd.DataFrame, subscribers, accounts, plans, individuals, comp
                                 "TurnOn": plan.get(p), "Hacked": True, "Traffic": r.Traffic,
                                 "hour": r.hour, "IdSession": r.IdSession, "IdPSX": r.IdPSX})
     return pd.DataFrame(out)
+
+
+def usable_format(text):
+    """True for a date format that holds only the directives the switches may use, and at least one."""
+    directives = re.findall(r"%(.?)", text.replace("%%", ""))
+    return bool(directives) and all(d and d in "dmYyHMS" for d in directives)

@@ -10,10 +10,12 @@ from datetime import datetime
 
 import pandas as pd
 import pytest
+from pyspark.sql.utils import AnalysisException
 
 from helpers import assert_same_bag
+from trafficsentry.operators import scoring
 from trafficsentry.plans import folder as folder_jobs
-from trafficsentry.sources import files
+from trafficsentry.sources import documents
 
 SESSIONS_A = """IdSession,IdSubscriber,StartSession,UpTx,DownTx
 1,101,01-01-2024 00:10:00,60,50
@@ -84,6 +86,9 @@ PLAN_SHAPES = [
 ]
 
 
+on_disk = folder_jobs.LandingFolder.on_disk
+
+
 def as_dicts(df):
     return [r.asDict() for r in df.collect()]
 
@@ -91,13 +96,13 @@ def as_dicts(df):
 @pytest.mark.parametrize("plan_doc", PLAN_SHAPES)
 def test_report_from_folder(spark, scratch_dir, plan_doc):
     root = write_folder(scratch_dir, plan_doc)
-    got = as_dicts(folder_jobs.report_from_folder(spark, root))
+    got = as_dicts(folder_jobs.folder_report(on_disk(spark, root)))
     assert_same_bag(got, [dict(zip(REPORT_COLS, r)) for r in EXPECTED_REPORT], REPORT_COLS)
 
 
 def test_scored_from_folder(spark, scratch_dir):
     root = write_folder(scratch_dir, PLAN_SHAPES[0])
-    scored = folder_jobs.scored_from_folder(folder_jobs.LandingFolder(spark, root))
+    scored = scoring.score_sessions(on_disk(spark, root).hourly())
     got = [
         (r.IdSubscriber, r.IdSession, r.hour.hour, r.UpTx, r.DownTx, r.Hacked, r.hour_diff, r.streak)
         for r in scored.collect()
@@ -112,34 +117,81 @@ def test_scored_from_folder(spark, scratch_dir):
 ])
 def test_report_variants(spark, scratch_dir, threshold, min_streak, expected):
     root = write_folder(scratch_dir, PLAN_SHAPES[0])
-    rows = folder_jobs.report_from_folder(spark, root, threshold, min_streak).collect()
+    rows = folder_jobs.folder_report(on_disk(spark, root), threshold, min_streak).collect()
     assert sorted((r.Id, r.Traffic) for r in rows) == sorted(expected)
 
 
 def test_no_type_tables(spark, scratch_dir):
     root = write_folder(scratch_dir, PLAN_SHAPES[0], with_types=False)
-    rows = folder_jobs.report_from_folder(spark, root).collect()
+    rows = folder_jobs.folder_report(on_disk(spark, root)).collect()
     assert len(rows) == 10 and {r.Type for r in rows} == {"0"}
 
 
 def test_watchlist_from_folder(spark, scratch_dir):
     root = write_folder(scratch_dir, PLAN_SHAPES[0])
-    series, missing = folder_jobs.watchlist_series_from_folder(spark, root, os.path.join(root, "result_optimized_cleaned2.csv"))
+    series, missing = folder_jobs.watchlist_charts(on_disk(spark, root))
     assert [r.IdSubscriber for r in missing.collect()] == [999]
     rows = series.collect()
     assert len(rows) == 7 and sum(r.Hacked_long for r in rows) == 5
+    assert sorted((r.IdSubscriber, r.seq, r.IdSession) for r in rows) == [*((101, n, n) for n in range(1, 6)), (103, 1, 11), (103, 2, 12)]
+
+
+def test_one_chart_data_set_per_subscriber(spark, scratch_dir):
+    root = write_folder(scratch_dir, PLAN_SHAPES[0])
+    folder_jobs.write_watchlist_charts(on_disk(spark, root), f"{root}/out")
+    assert [r.IdSession for r in spark.read.parquet(f"{root}/out/charts/IdSubscriber=101").collect()] == [1, 2, 3, 4, 5]
+    assert [r.IdSubscriber for r in spark.read.parquet(f"{root}/out/missing").collect()] == [999]
+
+
+def test_blank_lines_do_not_count(spark, scratch_dir):
+    root = write_folder(scratch_dir, PLAN_SHAPES[0])
+    with open(os.path.join(root, "psx_20.2_blank.txt"), "w") as fh:
+        fh.write("\r\n  \r\nIdSession|IdSubscriber|StartSession|UpTx|DownTx\r\n\r\n20|104|2024/01/01 06:00:00|51|10\r\n\r\n")
+    rows = folder_jobs.folder_report(on_disk(spark, root)).collect()
+    assert sorted(r.Traffic for r in rows if r.Id == 104) == [61.0, 61.0, 70.0, 70.0]
+
+
+def test_files_with_too_many_fields_are_skipped_and_named(spark, scratch_dir):
+    root = write_folder(scratch_dir, PLAN_SHAPES[0])
+    with open(os.path.join(root, "psx_20.2_long.txt"), "w") as fh:
+        fh.write("IdSession|IdSubscriber|StartSession|UpTx|DownTx\n21|104|2024/01/01 07:00:00|51|10\n1|2|3|4|5|6\n")
+    folder = on_disk(spark, root)
+    assert {("psx_20.2_long.txt", 1)} <= {(r.file_name, r.bad_lines) for r in folder.rejected_files().collect()}
+    assert len(folder_jobs.folder_report(folder).collect()) == len(EXPECTED_REPORT)
+
+
+def test_plans_named_by_the_subscriber_table(spark, scratch_dir):
+    root = write_folder(scratch_dir, PLAN_SHAPES[0])
+    with open(os.path.join(root, "subscribers.csv"), "w") as fh:
+        fh.write("IdClient,IdOnPSX,IdPlan\nu1,101,2\nu9,102,1\nu3,103,\n")
+    pd.DataFrame({"Id": ["u1", "u3"]}).to_parquet(os.path.join(root, "client.parquet"))
+    rows = folder_jobs.folder_report(on_disk(spark, root)).collect()
+    assert {(r.Id, r.UID, r.IdPlan, r.TurnOn) for r in rows} == {(101, "u1", 2, False), (102, "u9", 1, True)}
+
+
+@pytest.mark.parametrize("missing", ["psxattrs.csv", "plan.json", "client.parquet", "subscribers.csv", "result_optimized_cleaned2.csv", "sessions"])
+def test_missing_inputs_are_errors(spark, scratch_dir, missing):
+    root = write_folder(scratch_dir, PLAN_SHAPES[0])
+    other = os.path.join(scratch_dir, "partial")
+    os.mkdir(other)
+    for name in os.listdir(root):
+        if name != missing and os.path.isfile(os.path.join(root, name)) and not (missing == "sessions" and name.startswith("psx_")):
+            os.link(os.path.join(root, name), os.path.join(other, name))
+    with pytest.raises((FileNotFoundError, AnalysisException)):
+        folder_jobs.folder_report(on_disk(spark, other))
+        folder_jobs.watchlist_charts(on_disk(spark, other))
 
 
 def test_switch_codes_stay_text(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "psxattrs.csv")
-    with open(path, "w") as fh:
-        fh.write("Id,PSX,Delimiter,DateFormat\n5,10.10,;,%d.%m.%Y %H:%M:%S\n")
-    assert files.read_switch_catalog(spark, path).collect()[0].PSX == "10.10"
+    with open(os.path.join(scratch_dir, "psxattrs.csv"), "w") as fh:
+        fh.write('Id,PSX,Delimiter,DateFormat\n5,"10.10",";",%d.%m.%Y %H:%M:%S\n')
+    row = documents.switch_catalog(documents.read_documents(spark, scratch_dir)).collect()[0]
+    assert (row.Id, row.PSX, row.Delimiter) == (5, "10.10", ";")
 
 
 def test_file_names_with_spaces(spark, scratch_dir):
     root = write_folder(scratch_dir, PLAN_SHAPES[0])
     with open(os.path.join(root, "psx_20.2_late batch+1.txt"), "w") as fh:
         fh.write("IdSession|IdSubscriber|StartSession|UpTx|DownTx\n19|104|2024/01/01 05:00:00|50|10\n")
-    rows = folder_jobs.report_from_folder(spark, root).collect()
+    rows = folder_jobs.folder_report(on_disk(spark, root)).collect()
     assert sorted(r.Traffic for r in rows if r.Id == 104) == [60.0, 60.0, 70.0, 70.0]

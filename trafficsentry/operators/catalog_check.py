@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SUPPORTED_DIRECTIVES = "dmYyHMS"
@@ -12,22 +12,34 @@ class InvalidCatalog(ValueError):
     """A switch that session files refer to has an unusable catalog entry."""
 
 
+def _bad_delimiter() -> Column:
+    return F.col("Delimiter").isNull() | (F.length("Delimiter") != 1)
+
+
+def _bad_format() -> Column:
+    directives = F.regexp_replace(F.col("DateFormat"), "%%", "")
+    return (
+        F.col("DateFormat").isNull()
+        | ~directives.rlike(f"%[{SUPPORTED_DIRECTIVES}]")
+        | directives.rlike(f"%([^{SUPPORTED_DIRECTIVES}]|$)")
+    )
+
+
+def has_valid_dialect() -> Column:
+    """True for catalog rows whose delimiter and date format can be used."""
+    return ~(_bad_delimiter() | _bad_format())
+
+
 def switch_catalog_check(psx_attrs: DataFrame) -> DataFrame:
     """One row per catalog entry with the first problem found, in this order:
     null_code, duplicate_code, bad_delimiter, bad_format; valid when none."""
     code = F.col("PSX")
     dup = F.count(F.lit(1)).over(Window.partitionBy("PSX")) > 1
-    fmt_wo_percent = F.regexp_replace(F.col("DateFormat"), "%%", "")
-    bad_format = (
-        F.col("DateFormat").isNull()
-        | ~fmt_wo_percent.rlike(f"%[{SUPPORTED_DIRECTIVES}]")
-        | fmt_wo_percent.rlike(f"%([^{SUPPORTED_DIRECTIVES}]|$)")
-    )
     problem = (
         F.when(code.isNull() | (F.trim(code) == ""), F.lit("null_code"))
         .when(dup, F.lit("duplicate_code"))
-        .when(F.col("Delimiter").isNull() | (F.length("Delimiter") != 1), F.lit("bad_delimiter"))
-        .when(bad_format, F.lit("bad_format"))
+        .when(_bad_delimiter(), F.lit("bad_delimiter"))
+        .when(_bad_format(), F.lit("bad_format"))
     )
     return psx_attrs.select(
         F.col("Id").cast("int").alias("Id"), "PSX", problem.alias("problem")

@@ -32,11 +32,12 @@ def client_types(individuals: DataFrame | None, companies: DataFrame | None) ->
     return reduce(lambda a, b: a.unionByName(b), parts).where(F.col("UID").isNotNull())
 
 
-def subscriber_links(subscribers: DataFrame) -> DataFrame:
+def subscriber_links(subscribers: DataFrame, *more: F.Column) -> DataFrame:
     """Subscriber-to-client links under the report's names: IdSubscriber, UID."""
     return subscribers.select(
         F.col("IdOnPSX").cast("bigint").alias("IdSubscriber"),
         F.col("IdClient").alias("UID"),
+        *more,
     )
 
 
@@ -66,11 +67,17 @@ def report_directory(subscribers: DataFrame, accounts: DataFrame, plans: DataFra
     Only links with a client and an account with a plan can produce report rows,
     so those joins are inner; unknown plans keep a null TurnOn; clients without
     a type get '1', and every row gets '0' when there is no type data at all.
+    Accounts without a plan column take the plan from the subscriber table.
     Repeated or conflicting rows on any side multiply, as the report requires.
     """
-    links = subscriber_links(subscribers).where(F.col("IdSubscriber").isNotNull() & F.col("UID").isNotNull())
-    acc = client_plans(accounts).where(F.col("IdPlan").isNotNull())
-    directory = links.join(acc, "UID", "inner").join(plan_states(plans), "IdPlan", "left")
+    known = F.col("IdSubscriber").isNotNull() & F.col("UID").isNotNull()
+    if "IdPlan" in accounts.columns:
+        links = subscriber_links(subscribers).where(known).join(client_plans(accounts), "UID", "inner")
+    else:
+        # The plan is named by the subscriber link; an account only repeats rows.
+        plan = F.col("IdPlan").cast("int").alias("IdPlan")
+        links = subscriber_links(subscribers, plan).where(known).join(accounts.select(F.col("Id").alias("UID")), "UID", "left")
+    directory = links.where(F.col("IdPlan").isNotNull()).join(plan_states(plans), "IdPlan", "left")
     if types is None or types.isEmpty():
         directory = directory.withColumn("Type", F.lit("0"))
     else:

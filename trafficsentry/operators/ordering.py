@@ -37,3 +37,16 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "seq") -> Dat
         .withColumn(name, (F.col("_offset") + index + 1).cast("bigint"))
         .drop("_part", "_offset", "_id")
     )
+
+
+def with_group_positions(df: DataFrame, group: str, order: list[Column], name: str = "seq") -> DataFrame:
+    """df with positions 1..n within each group, sorted by order.
+
+    All groups are numbered in one global sort, and each group's first position is taken
+    off again, so a very long group is spread over tasks like any other rows.
+    """
+    placed = with_positions(df, [F.col(group).asc_nulls_first(), *order], "_position")
+    first = placed.groupBy(F.col(group).alias("_group")).agg(F.min("_position").alias("_first"))
+    return (
+        placed.join(first, F.col(group).eqNullSafe(F.col("_group")))
+        .withColumn(name, F.col("_position") - F.col("_first") + 1).drop("_group", "_first", "_position"))

@@ -23,7 +23,7 @@ def with_hour(df: DataFrame, ts_col: str = "TurnOn") -> DataFrame:
     return df.withColumn("hour", truncate_to_hour(F.col(ts_col)))
 
 
-def hourly_rollup(clean: DataFrame, counted: F.Column | None = None) -> DataFrame:
+def hourly_rollup(clean: DataFrame, counted: F.Column | None = None, more_keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per (IdSession, IdSubscriber, hour, IdPSX) with summed bytes.
 
     Bytes count toward the start hour; a repeated line counts each time; TurnOn
@@ -32,7 +32,7 @@ def hourly_rollup(clean: DataFrame, counted: F.Column | None = None) -> DataFram
     (count of start times > 0) rather than a row filter: a filter on the parsed
     time would be pushed below the projection and parse every line twice.
     With counted, only lines where it is true contribute, and groups without
-    such a line are dropped, again without a row filter.
+    such a line are dropped, again without a row filter. more_keys names further columns to group by.
     """
     keyed = clean.where(
         F.col("IdSession").isNotNull() & F.col("IdSubscriber").isNotNull() & F.col("IdPSX").isNotNull()
@@ -41,7 +41,7 @@ def hourly_rollup(clean: DataFrame, counted: F.Column | None = None) -> DataFram
     only = lambda c: F.when(use, F.col(c))
     return (
         with_hour(keyed)
-        .groupBy(*GROUP_KEYS)
+        .groupBy(*more_keys, *GROUP_KEYS)
         .agg(
             F.min(only("TurnOn")).alias("TurnOn"),
             F.sum(only("Traffic")).alias("Traffic"),
@@ -50,7 +50,7 @@ def hourly_rollup(clean: DataFrame, counted: F.Column | None = None) -> DataFram
             F.count_if(use).alias("_timed"),
         )
         .where(F.col("_timed") > 0)
-        .select(*ROLLUP_COLUMNS)
+        .select(*more_keys, *ROLLUP_COLUMNS)
     )
 
 

@@ -1,11 +1,8 @@
-"""Readers for a landing folder laid out as files.
+"""Readers for the customer data of a landing folder on disk.
 
-The folder holds the switch catalog (psxattrs.csv), clients (client.parquet),
-tariff plans (plan.json), subscriber links (subscribers.csv), the optional
-client-type tables (physical.parquet or phisical.parquet, company.parquet), the
-raw session files (psx_<code>_*.csv / *.txt) and, for charts, a watchlist CSV.
-All text is read as strings and converted with try_cast; nothing is inferred
-from a sample.
+Clients are in client.parquet, subscriber links in subscribers.csv, and the optional
+client types in physical.parquet (or phisical.parquet) and company.parquet. The
+folder's other files are read by sources.documents.
 """
 
 from __future__ import annotations
@@ -16,93 +13,38 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from trafficsentry.sources.tables import read_optional_parquet
 
 
-def _csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
-
-
-def read_switch_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """psxattrs.csv: Id, PSX (kept as text, so '10.10' stays '10.10'), Delimiter, DateFormat."""
-    df = _csv(spark, path)
-    return df.select(
-        F.col("Id").try_cast("int").alias("Id"), F.col("PSX"), F.col("Delimiter"), F.col("DateFormat")
-    )
-
-
 def read_clients(spark: SparkSession, path: str) -> DataFrame:
     """client.parquet: Id (client id) and IdPlan."""
     return spark.read.parquet(path)
 
 
 def read_subscribers(spark: SparkSession, path: str) -> DataFrame:
-    """subscribers.csv: IdClient (text) and IdOnPSX (subscriber id)."""
-    df = _csv(spark, path)
-    return df.select(F.col("IdClient"), F.col("IdOnPSX").try_cast("bigint").alias("IdOnPSX"))
-
-
-def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV with an Id column of subscriber ids to chart."""
-    return _csv(spark, path).select(F.col("Id").try_cast("bigint").alias("Id"))
-
-
-def read_plans(spark: SparkSession, path: str) -> DataFrame:
-    """plan.json in any of its shapes, as one row per plan.
-
-    The document is an array of plan records, an object of column arrays
-    ({"Id": [1, 2], ...}) or an object of index-keyed columns
-    ({"Id": {"0": 1, "1": 2}, ...}).
-    """
-    doc = spark.read.option("multiLine", True).json(path)
-    fields = doc.schema.fields
-    if fields and all(isinstance(f.dataType, ArrayType) for f in fields):
-        return doc.select(F.inline(F.arrays_zip(*[F.col(f.name).alias(f.name) for f in fields])))
-    if fields and all(isinstance(f.dataType, StructType) for f in fields):
-        keys = sorted({k.name for f in fields for k in f.dataType.fields}, key=lambda k: (len(k), k))
-        rows = F.array(*[
-            F.struct(*[
-                (F.col(f.name)[k] if k in {x.name for x in f.dataType.fields} else F.lit(None)).alias(f.name)
-                for f in fields
-            ])
-            for k in keys
-        ])
-        return doc.select(F.inline(rows))
-    return doc
+    """subscribers.csv: IdClient (text), IdOnPSX (subscriber id) and, if the file has it, IdPlan."""
+    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    plan = [F.col("IdPlan").try_cast("int").alias("IdPlan")] if "IdPlan" in df.columns else []
+    return df.select(F.col("IdClient"), F.col("IdOnPSX").try_cast("bigint").alias("IdOnPSX"), *plan)
 
 
 def read_client_types(spark: SparkSession, folder: str) -> tuple[DataFrame | None, DataFrame | None]:
     """(individuals, companies) from their optional Parquet files; either may be None.
 
-    A type table that cannot be read is logged, and the run goes on without types.
+    A type table that is missing or cannot be read is logged, and the run goes on without it.
     """
     base = folder.rstrip("/")
-    try:
-        individuals = read_optional_parquet(spark, f"{base}/physical.parquet", f"{base}/phisical.parquet")
-        companies = read_optional_parquet(spark, f"{base}/company.parquet")
-    except (PySparkException, Py4JJavaError) as error:
-        logging.getLogger(__name__).warning("client types are left out, a type table cannot be read: %s", error)
-        return None, None
-    return individuals, companies
+    return _type_table(spark, f"{base}/physical.parquet", f"{base}/phisical.parquet"), _type_table(spark, f"{base}/company.parquet")
 
 
-def list_landing_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Top-level .csv and .txt files with size and modification time, contents unread.
-
-    Columns as in the session_files table: file_name, size_bytes, landed_at.
-    """
-    listing = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.{csv,txt}")
-        .option("recursiveFileLookup", False)
-        .load(folder)
-        .select("path", "length", "modificationTime")
-    )
-    return listing.select(
-        F.url_decode(F.regexp_replace(F.regexp_extract("path", r"([^/]*)$", 1), r"\+", "%2B")).alias("file_name"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("path"),
-    )
+def _type_table(spark: SparkSession, *paths: str) -> DataFrame | None:
+    log = logging.getLogger(__name__)
+    try:
+        found = read_optional_parquet(spark, *paths)
+    except (PySparkException, Py4JJavaError) as error:
+        log.warning("a client type is left out, its table cannot be read: %s", error)
+        return None
+    if found is None:
+        log.warning("a client type is left out, there is no %s", " or ".join(paths))
+    return found

@@ -9,7 +9,7 @@ or aggregation keyed by file name.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficsentry.functions import integer_or_null, switch_code
@@ -19,27 +19,6 @@ SESSION_FIELDS = ["IdSession", "IdSubscriber", "StartSession", "UpTx", "DownTx"]
 DIMENSION_FILES = ["psxattrs.csv", "subscribers.csv"]
 
 
-def read_landing_lines(spark: SparkSession, paths: list[str] | str, glob: str | None = None) -> DataFrame:
-    """Raw lines of landing files as (file_name, line_no, line), line_no from 1.
-
-    Each file is read whole (files are small) and split into lines, so the
-    line numbers are exact. A trailing line break adds no empty last line.
-    glob filters the file names of a folder (e.g. '*.{csv,txt}').
-    """
-    reader = spark.read.option("pathGlobFilter", glob) if glob else spark.read
-    # The metadata file name is URL-encoded ('%20' for a space); a literal '+'
-    # is kept as it is.
-    name = F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
-    files = reader.text(paths, wholetext=True).select(name.alias("file_name"), F.col("value"))
-    lines = files.select(
-        "file_name",
-        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n", -1)).alias("pos", "line"),
-    )
-    return lines.where(~((F.col("pos") == 0) & (F.col("line") == ""))).select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
-    )
-
-
 def split_fields(line: Column, delimiter: Column, delimiters: list[str]) -> Column:
     """Split a line at every occurrence of its delimiter (no quoting), one branch per delimiter."""
     result = None
@@ -51,6 +30,12 @@ def split_fields(line: Column, delimiter: Column, delimiters: list[str]) -> Colu
     return result
 
 
+def field_named(header: Column, fields: Column, name: str) -> Column:
+    """The field under the first header field of that name; null if the name is absent or the field missing or empty."""
+    place = F.array_position(header, F.lit(name)).cast("int")
+    return F.nullif(F.when(place > 0, F.try_element_at(fields, place)), F.lit(""))
+
+
 def with_fields(lines: DataFrame, catalog: SwitchCatalog) -> DataFrame:
     """Lines tagged with psx_code, IdPSX and Delimiter, plus their split fields."""
     tagged = catalog.resolve(lines.withColumn("psx_code", switch_code(F.col("file_name"))))
@@ -94,9 +79,7 @@ def parse_session_lines(lines: DataFrame, catalog: SwitchCatalog) -> DataFrame:
     data = layout.where("is_data").join(rejected, "file_name", "left_anti")
 
     def value(name: str) -> Column:
-        idx = F.array_position(F.col("header"), F.lit(name)).cast("int")
-        raw = F.when(idx > 0, F.try_element_at(F.col("fields"), idx))
-        return F.nullif(raw, F.lit(""))
+        return field_named(F.col("header"), F.col("fields"), name)
 
     return data.select(
         "file_name",
