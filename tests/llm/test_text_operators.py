@@ -73,10 +73,47 @@ def test_every_member_outside_the_main_component_is_compared(spark):
     rng = np.random.default_rng(1)
     bins = rng.integers(0, 1 << 32, (500, near_duplicates.BINS), np.uint32)
     bins[300:, 10:] = bins[:200, 10:]
-    members = spark.createDataFrame([(1, n, 100, 0 if n < 300 else n) for n in range(500)], "bucket long, id long, n_shingles long, label long")
+    # They first agree in the third band, so the bucket of that band has to find them, and one of a later band need not.
+    members = spark.createDataFrame(
+        [(band, band, n, 100, 0 if n < 300 else n) for band in (2, 3) for n in range(500)], "bucket long, band int, id long, n_shingles long, label long")
     marks = spark.createDataFrame([(n, bytearray(row.tobytes())) for n, row in enumerate(bins)], "id long, marks binary")
-    got = {(r.a, r.b) for r in near_duplicates.outside_pairs(members, marks, 85).collect()}
-    assert got == {(n, n + 300) for n in range(200)}
+    got = {(r.bucket, r.id) for r in near_duplicates.open_members(members, marks, 85).collect()}
+    assert got == {(2, n) for n in range(500) if not 200 <= n < 300}
+
+
+def edited(rng, words, edits):
+    copy = list(words)
+    for place in rng.sample(range(len(words)), edits):
+        copy[place] = f"x{rng.random()}"
+    return copy
+
+
+def test_a_large_group_of_distant_copies_keeps_its_few_links(spark):
+    # Made up: 800 copies that are too far from each other for a link, and close copies of every 40th of them.
+    rng = random.Random(8)
+    base = [f"w{n}" for n in range(600)]
+    texts = [edited(rng, base, 11) for _ in range(800)]
+    texts += [edited(rng, texts[n], 2) for n in range(0, 800, 40)]
+    sets = [{tuple(t[k:k + 5]) for k in range(596)} for t in texts]
+    linked = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    label = list(range(len(texts)))
+    for a, b in sorted(linked):
+        low, high = sorted((label[a], label[b]))
+        label = [low if x == high else x for x in label]
+    docs = spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(texts)], "doc_id long, text string")
+    assert [r.component_id for r in by_id(near_duplicates.near_duplicate_groups(docs))] == label
+    # Rows grow with the members, although most of them come near each other.
+    shingles = docs.select(docs.doc_id.alias("id"), docs.text.cast("binary").alias("text")).mapInArrow(
+        near_duplicates._shingle_batches(5), "id long, shingles binary, marks binary")
+    members = spark.createDataFrame([(1, n, n) for n in range(len(texts))], "bucket long, id long, label long")
+    links = [(r.a, r.b) for r in near_duplicates.connecting_links(members, shingles, 85).collect()]
+    assert len(links) < 2 * len(texts) and set(links) | {(b, a) for a, b in links} <= {p for a, b in linked for p in ((a, b), (b, a))}
+
+
+def test_common_counts_equal_set_intersections():
+    rng = np.random.default_rng(3)
+    sides = [[np.unique(rng.integers(0, 40_000, size)).astype(np.uint64) for size in sizes] for sizes in ((5, 30_000, 1), (20_000, 3))]
+    assert near_duplicates.common_counts(*sides).tolist() == [[len(np.intersect1d(a, b)) for b in sides[1]] for a in sides[0]]
 
 
 def test_near_copies_at_four_fifths_are_dropped(spark):

@@ -14,12 +14,14 @@ form components, of which one document is kept.
 3. Each bucket is a star: its centre, the member that shares the most buckets, is
    compared with every other member. A group of n near copies thus costs n pairs,
    and the text that the copies derive from tends to be the centre.
+   These pairs are confirmed on the full sets.
 4. What a star can miss is a link between two members of which one is not linked
    to the centre. Each member outside its bucket's main component is therefore
-   compared with all members of other components. This is done on the 128 bins, in
-   blocks of bounded size, so that a large bucket is shared out among tasks and only
-   pairs that agree in enough bins become rows.
-5. Candidate pairs are confirmed on the full sets.
+   compared with all members of other components, first on the 128 bins. A member that
+   comes near another one in the first bucket that they share is open.
+5. The open members of a bucket are compared on their full sets, in blocks of bounded
+   size. A task returns only as many links as it takes to connect the components that it
+   found linked, so its output grows with the members and not with their pairs.
 
 Pairs, sets and labels are written to the shared checkpoint folder between the
 steps; nothing is collected to Spark's driver.
@@ -43,6 +45,9 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
 BINS = 128
 BLOCK_SETS = 128
+BLOCK_BYTES = 4 << 20
+# Shingles that are compared at once.
+_COLUMNS = 1 << 14
 MISSED = 1e-6
 
 
@@ -151,25 +156,79 @@ def least_equal_bins(percent: int) -> int:
     return BINS
 
 
-def _compare_batches(percent: int):
-    least = least_equal_bins(percent)
+def _open_batches(percent: int):
+    """The members (bucket, id) that may be linked with a member of another component in the first bucket that both share."""
+    least, bands = least_equal_bins(percent), bands_for(percent)
 
     def columns(block: pa.ListScalar) -> tuple[np.ndarray, ...]:
         ids, labels, sizes, marks = block.values.flatten()
         return *(x.to_numpy() for x in (ids, labels, sizes)), np.frombuffer(b"".join(marks.to_pylist()), np.uint32).reshape(-1, BINS)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        told = set()
         for batch in batches:
-            pairs = [np.zeros((2, 0), np.int64)]
-            for outside, everyone in zip(batch["outside"], batch["everyone"], strict=True):
+            fresh = set()
+            for bucket, band, outside, everyone in zip(*(batch[c].to_pylist() for c in ("bucket", "band")), batch["outside"], batch["everyone"], strict=True):
                 ids, labels, sizes, marks = columns(everyone)
                 for own, label, size, mark in zip(*columns(outside), strict=True):
                     near = np.flatnonzero((labels != label) & (np.minimum(sizes, size) * 100 >= np.maximum(sizes, size) * percent))
-                    near = ids[near[(marks[near] == mark).sum(axis=1) >= least]]
-                    pairs.append(np.stack([np.minimum(near, own), np.maximum(near, own)]))
-            a, b = np.unique(np.concatenate(pairs, axis=1), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-    return compare
+                    equal = marks[near] == mark
+                    likely = equal.sum(axis=1) >= least
+                    near, equal = near[likely], equal[likely]
+                    near = near[equal[:, bands].all(axis=2).argmax(axis=1) == band]
+                    if len(near):
+                        fresh.update((bucket, i) for i in (own, *ids[near].tolist()))
+            fresh -= told
+            told |= fresh
+            found = np.array(list(fresh), np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["bucket", "id"])
+    return find_open
+
+
+def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """The size of the intersection of each set on the left with each on the right."""
+    sides = [(np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])) for sets in (left, right)]
+    shared = np.intersect1d(*(np.unique(values) for values, _ in sides), assume_unique=True)
+    counts = np.zeros((len(left), len(right)), np.float32)
+    for begin in range(0, len(shared), _COLUMNS):
+        part = shared[begin:begin + _COLUMNS]
+        tables = []
+        for (values, owner), sets in zip(sides, (left, right), strict=True):
+            at = np.minimum(np.searchsorted(part, values), len(part) - 1)
+            held = part[at] == values
+            table = np.zeros((len(sets), len(part)), np.float32)
+            table[owner[held], at[held]] = 1
+            tables.append(table)
+        counts += tables[0] @ tables[1].T
+    return counts.astype(np.int64)
+
+
+def _connecting_batches(percent: int):
+    """Links (a, b) between components, enough to connect all components of which members are linked."""
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        roots: dict[int, int] = {}
+
+        def root(label: int) -> int:
+            while roots.setdefault(label, label) != label:
+                roots[label] = label = roots[roots[label]]
+            return label
+
+        for batch in batches:
+            found = []
+            for pair in zip(batch["left"], batch["right"], strict=True):
+                labels, sets = zip(*((labels.to_numpy(), [np.frombuffer(x.as_buffer(), np.uint64) for x in sets]) for labels, sets in (p.values.flatten() for p in pair)), strict=True)
+                common = common_counts(*sets)
+                sizes = [np.array([len(x) for x in side]) for side in sets]
+                linked = (labels[0][:, None] != labels[1]) & (100 * common >= percent * (sizes[0][:, None] + sizes[1] - common))
+                a, b = np.nonzero(linked)
+                for link in np.unique(np.stack([labels[0][a], labels[1][b]], axis=1), axis=0).tolist():
+                    a, b = map(root, link)
+                    if a != b:
+                        roots[a] = b
+                        found.append(link)
+            links = np.array(found, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
+    return connect
 
 
 def _confirm_batches(percent: int):
@@ -269,14 +328,14 @@ def _pairs(candidates: DataFrame, percent: int) -> DataFrame:
 def _blocks(members: DataFrame, count: str, name: str) -> DataFrame:
     """The members of each bucket, count in all, in lists of about BLOCK_SETS."""
     block = F.pmod(F.xxhash64("id"), F.ceil(F.col(count) / BLOCK_SETS))
-    return members.groupBy("bucket", block.alias("block")).agg(
+    return members.groupBy("bucket", "band", block.alias("block")).agg(
         F.collect_list(F.struct("id", "label", "n_shingles", "marks")).alias(name)).drop("block")
 
 
-def outside_pairs(members: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
-    """Likely links (a, b) between each member outside its bucket's main component and all members of other components.
+def open_members(members: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """The members (bucket, id) that the bins tell may be linked with members of other components.
 
-    members has bucket, id, n_shingles and label; marks has each id's bins.
+    members has bucket, band, id, n_shingles and label; marks has each id's bins.
     """
     placed = materialize(members, "labelled-members")
     main = (
@@ -284,13 +343,26 @@ def outside_pairs(members: DataFrame, marks: DataFrame, percent: int) -> DataFra
         .groupBy("bucket").agg(F.sum("size").alias("all"), F.max(F.struct("size", "label")).alias("main"))
         .where("all > main.size").select("bucket", "all", (F.col("all") - F.col("main.size")).alias("others"), F.col("main.label").alias("main")))
     placed = placed.join(main, "bucket").join(marks.select("id", "marks"), "id")
-    blocks = _blocks(placed.where("label != main"), "others", "outside").join(_blocks(placed, "all", "everyone"), "bucket")
-    return blocks.select("outside", "everyone").mapInArrow(_compare_batches(percent), "a long, b long").distinct()
+    blocks = _blocks(placed.where("label != main"), "others", "outside").join(_blocks(placed, "all", "everyone"), ["bucket", "band"])
+    return blocks.select("bucket", "band", "outside", "everyone").mapInArrow(_open_batches(percent), "bucket long, id long").distinct()
+
+
+def connecting_links(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Links between the components of linked members of a bucket. members has bucket, id and label; shingles has the full sets."""
+    placed = materialize(members.join(shingles.select("id", "shingles"), "id"), "open-members")
+    sizes = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("sets"), F.sum(F.octet_length("shingles")).alias("bytes"))
+    parts = F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("bytes") / BLOCK_BYTES))
+    blocks = placed.join(sizes, "bucket").groupBy("bucket", F.pmod(F.xxhash64("id"), parts).alias("block")).agg(
+        F.collect_list(F.struct("label", "shingles")).alias("sets"))
+    blocks = materialize(blocks, "set-blocks")
+    pairs = blocks.withColumnRenamed("sets", "left").join(
+        blocks.select("bucket", F.col("block").alias("other"), F.col("sets").alias("right")), "bucket").where("block <= other")
+    return pairs.repartition("bucket", "block", "other").select("left", "right").mapInArrow(_connecting_batches(percent), "a long, b long")
 
 
 def _links(texts: DataFrame, sets: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     """Confirmed links between distinct sets, enough to connect all that are linked."""
-    members = sets.select("id", "n_shingles", F.explode("bands").alias("bucket"))
+    members = sets.select("id", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = materialize(members.join(shared, "bucket"), "buckets")
     rank = members.groupBy("id", "n_shingles").agg(F.sum("size").alias("rank"))
@@ -306,5 +378,6 @@ def _links(texts: DataFrame, sets: DataFrame, percent: int, shingle_words: int)
     links = _confirmed(_pairs(stars, percent), shingles, percent)
 
     labels = linked_components(nodes.select(F.col("id").alias("node")), links)
-    pairs = outside_pairs(members.drop("size").join(labels.withColumnRenamed("node", "id"), "id"), shingles, percent)
-    return links.union(_confirmed(pairs, shingles, percent))
+    labels = labels.withColumnRenamed("node", "id")
+    near = materialize(open_members(members.drop("size").join(labels, "id"), shingles, percent), "open-ids")
+    return links.union(materialize(connecting_links(near.join(labels, "id"), shingles, percent), "connecting-links"))
