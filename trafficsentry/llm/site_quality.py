@@ -19,8 +19,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trafficsentry.llm.words import ALPHANUMERIC, SPACED, find_words, in_parts, text_bytes
 from trafficsentry.session import materialize
@@ -108,7 +109,7 @@ def train_text_model(docs: DataFrame, labels: DataFrame, documents: int = TRAINI
     return fit_text_model([(np.frombuffer(r.terms, np.uint64), np.frombuffer(r.shapes), r.good) for r in sorted(rows)])
 
 
-def _score_batches(model: TextModel):
+def _score_batches(model: TextModel, carry: bool):
     table = np.zeros(1 << 16, bool)
     table[(model.terms >> np.uint64(48)).astype(np.int64)] = True
 
@@ -124,7 +125,8 @@ def _score_batches(model: TextModel):
                 text = np.searchsorted(words.first, likely[held], "right") - 1
                 once = np.unique(text * len(model.terms) + at[held])
                 total += np.bincount(once // len(model.terms), weights=model.weights[once % len(model.terms)], minlength=len(batch))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["site"], batch["section"], pa.array(total)], ["doc_id", "site", "section", "evidence"])
+            names = [name for name in batch.schema.names if carry or name != "text"]
+            yield pa.RecordBatch.from_arrays([*(batch[name] for name in names), pa.array(total)], [*names, "evidence"])
     return score
 
 
@@ -132,19 +134,13 @@ def _logit(chance):
     return F.log(chance / (1 - chance))
 
 
-def classify_documents(docs: DataFrame, model: TextModel, site: str = "source", section: str = "lang", least_chance: float = 0.5) -> DataFrame:
-    """Every document's chance to be good, by its text and its site.
-
-    Returns one row per input row: doc_id, evidence (log odds of the text alone),
-    site_rate and section_rate (shrunk shares of good documents), chance and kept (it
-    reaches least_chance). Null sites and sections are groups of their own. Null and
-    empty texts are judged by their shape, as texts of no words. Other columns are
-    ignored; an empty table gives an empty result.
-    """
-    scored = materialize(
-        docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col(site).cast("string"), F.lit("\0")).alias("site"),
-                    F.coalesce(F.col(section).cast("string"), F.lit("\0")).alias("section"), F.col("text").cast("binary").alias("text"))
-        .mapInArrow(_score_batches(model), "doc_id long, site string, section string, evidence double"), "text-scores")
+def _rated(docs: DataFrame, model: TextModel, site: str, section: str, carried: list[Column]) -> DataFrame:
+    """Rows of docs with site, section, carried columns, evidence, site_rate, section_rate and chance."""
+    names = [F.coalesce(F.col(name).cast("string"), F.lit("\0")).alias(alias) for name, alias in ((site, "site"), (section, "section"))]
+    given = docs.select(*carried, *names, F.col("text").cast("binary").alias("text"))
+    carry = "document" in given.columns
+    fields = StructType([field for field in given.schema if carry or field.name != "text"]).add("evidence", "double")
+    scored = materialize(given.mapInArrow(_score_batches(model, carry), fields), "text-scores")
     chance = 1 / (1 + F.exp(-F.col("evidence")))
     sections = materialize(scored.groupBy("site", "section").agg(F.sum(chance).alias("good"), F.count(F.lit(1)).alias("n")), "sections")
     sites = sections.groupBy("site").agg(F.sum("good").alias("site_good"), F.sum("n").alias("site_n"))
@@ -160,5 +156,27 @@ def classify_documents(docs: DataFrame, model: TextModel, site: str = "source",
         .select("site", "section", "site_rate", "section_rate"))
     return (
         scored.join(materialize(rates, "site-rates"), ["site", "section"])
-        .withColumn("chance", 1 / (1 + F.exp(-(F.col("evidence") + _logit(F.col("section_rate")) - float(np.log(rate / (1 - rate)))))))
-        .select("doc_id", "evidence", "site_rate", "section_rate", "chance", (F.col("chance") >= least_chance).alias("kept")))
+        .withColumn("chance", 1 / (1 + F.exp(-(F.col("evidence") + _logit(F.col("section_rate")) - float(np.log(rate / (1 - rate))))))))
+
+
+def classify_documents(docs: DataFrame, model: TextModel, site: str = "source", section: str = "lang", least_chance: float = 0.5) -> DataFrame:
+    """Every document's chance to be good, by its text and its site.
+
+    Returns one row per input row: doc_id, evidence (log odds of the text alone),
+    site_rate and section_rate (shrunk shares of good documents), chance and kept (it
+    reaches least_chance). Null sites and sections are groups of their own. Null and
+    empty texts are judged by their shape, as texts of no words. Other columns are
+    ignored; an empty table gives an empty result.
+    """
+    return _rated(docs, model, site, section, [F.col("doc_id").cast("bigint").alias("doc_id")]).select(
+        "doc_id", "evidence", "site_rate", "section_rate", "chance", (F.col("chance") >= least_chance).alias("kept"))
+
+
+def good_documents(docs: DataFrame, model: TextModel, site: str = "source", section: str = "lang", least_chance: float = 0.5) -> DataFrame:
+    """The rows of docs that classify_documents would keep, with all their columns.
+
+    Each row carries its verdict along, so texts aren't shuffled and rows without an id, or with the same one, are judged apart.
+    """
+    others = [docs[name] for name in docs.columns if name != "text"]
+    rated = _rated(docs, model, site, section, [F.struct(*others).alias("document")]).where(F.col("chance") >= least_chance)
+    return rated.select(*[F.col("text").cast("string").alias(name) if name == "text" else F.col("document")[name].alias(name) for name in docs.columns])
