@@ -34,7 +34,7 @@ def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the classifier finds poor or toxic."""
     model = site_quality.train_text_model(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return _only(docs, site_quality.classify_documents(docs, model).where("kept"))
+    return site_quality.good_documents(docs, model)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
