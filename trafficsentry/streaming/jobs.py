@@ -11,7 +11,7 @@ from trafficsentry.operators import clean, enrich, lateness, rollup, scoring
 from trafficsentry.operators.rollup import GROUP_KEYS
 from trafficsentry.session import materialize
 from trafficsentry.sources.tables import SwitchCatalog
-from trafficsentry.streaming.log_tables import latest_per_key, read_log, write_batch
+from trafficsentry.streaming.log_tables import latest_per_key, latest_rows, merge_batches, read_log, write_batch
 
 LINE_SCHEMA = (
     "file_name string, IdSession bigint, IdSubscriber bigint, StartSession string, "
@@ -47,6 +47,17 @@ def _clean_batch(batch: DataFrame, catalog: SwitchCatalog) -> DataFrame:
     return clean.clean_session_records(batch.select(*LINE_COLUMNS), catalog)
 
 
+def _merged_sums(log: DataFrame) -> DataFrame:
+    """Partial rollups of several batches as one, which counts as the last of them."""
+    last = log.agg(F.max("batch")).first()[0]
+    return rollup.merge_rollups(log.drop("batch")).withColumn("batch", F.lit(last).cast("bigint"))
+
+
+def _write_sums(spark: SparkSession, sums: DataFrame, table: str, batch_id: int) -> None:
+    write_batch(sums, table, batch_id)
+    merge_batches(spark, table, batch_id, _merged_sums)
+
+
 def run_hourly_rollup(spark: SparkSession, landing: str, catalog: SwitchCatalog, out: str, checkpoint: str,
                       files_per_batch: int = 8, every: str | None = None):
     """Keep <out>/rollup current: each batch adds its partial sums per group.
@@ -55,7 +66,7 @@ def run_hourly_rollup(spark: SparkSession, landing: str, catalog: SwitchCatalog,
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(rollup.hourly_rollup(_clean_batch(batch, catalog)), f"{out}/rollup", batch_id)
+        _write_sums(spark, rollup.hourly_rollup(_clean_batch(batch, catalog)), f"{out}/rollup", batch_id)
 
     return _run(line_stream(spark, landing, files_per_batch), checkpoint, handle, every)
 
@@ -84,7 +95,7 @@ def run_rollup_with_lateness(spark: SparkSession, landing: str, catalog: SwitchC
     def handle(batch: DataFrame, batch_id: int) -> None:
         with_landing = clean.clean_session_records(batch, catalog, keep_raw=True, carry=("landed_at",))
         counted = lateness.on_time(F.col("landed_at"), F.col("TurnOn"), lateness_hours)
-        write_batch(rollup.hourly_rollup(with_landing, counted), f"{out}/rollup", batch_id)
+        _write_sums(spark, rollup.hourly_rollup(with_landing, counted), f"{out}/rollup", batch_id)
         _, too_late = lateness.split_on_time(rollup.keep_attributable(with_landing), lateness_hours)
         write_batch(
             too_late.select(*[c for c in LINE_COLUMNS if c not in ("UpTx", "DownTx")],
@@ -181,12 +192,13 @@ def run_rescoring(spark: SparkSession, landing: str, catalog: SwitchCatalog, out
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         delta = rollup.hourly_rollup(_clean_batch(batch, catalog))
-        write_batch(delta, f"{out}/rollup", batch_id)
+        _write_sums(spark, delta, f"{out}/rollup", batch_id)
         log = read_log(spark, f"{out}/rollup").where(F.col("batch") <= batch_id)
         touched = log.where(F.col("batch") == batch_id).select("IdSubscriber").distinct()
         history = rollup.merge_rollups(log.drop("batch").join(touched, "IdSubscriber", "left_semi"))
         scored = scoring.score_sessions(history, threshold, min_streak)
         write_batch(scored, f"{out}/scored", batch_id)
+        merge_batches(spark, f"{out}/scored", batch_id, lambda log: latest_rows(log, ["IdSubscriber"]))
         scored = read_log(spark, f"{out}/scored").where(F.col("batch") == batch_id).drop("batch")
         days = (log.where(F.col("batch") == batch_id)
                 .select("IdSubscriber", F.col("hour").cast("date").alias("day")).distinct())
