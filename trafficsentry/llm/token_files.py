@@ -47,6 +47,10 @@ def _byte_level() -> dict[int, int]:
 
 
 _BYTE_LEVEL = _byte_level()
+# Marks that are cut off a word's end; an apostrophe isn't one, as it may belong to what follows.
+_MARKS = "!#$%&()*+,-./:;<=>?@[]^_{|}~"
+# Letters below this one have one code point each in either case.
+_SIMPLE_LETTERS = "\u0250"
 
 
 class Encoder:
@@ -67,9 +71,9 @@ class Encoder:
         self.by_word = all(self._ids(p) == [i for w in p.split() for i in self._ids(w)] for p in self._PROBES)
         # Small letters that no rule changes or cuts can go straight to the model.
         self.direct = self.by_word and all(self._ids(w) == self._model_ids(w) for w in ("a", "the", "tokenizer", "über", "niño", "слово", "語"))
-        self.folds = all(self._ids(w) == self._ids(w.lower()) for w in ("A", "The", "TOKENIZER"))
-        self.cuts_marks = self.by_word and all(self._ids(w + m) == self._ids(w) + self._ids(m) for w in ("a", "thes", "é") for m in ".,")
-        self.marks = {mark: self._pack(self._ids(mark)) for mark in ("", ".", ",")}
+        self.folds = self.direct and all(self._ids(w) == self._ids(w.lower()) for w in ("A", "The", "TOKENIZER", "Élan", "ÑANDÚ", "Řeka"))
+        self.cuts_marks = self.direct and all(self._ids(w + m) == self._ids(w) + self._ids(m) for w in ("a", "thes", "é") for m in (".", ",", "***", "!?", ").", "$%&"))
+        self.marks = {"": b""}
         self.known: dict[bytes, bytes] = {}
 
     def _ids(self, text: str) -> list[int]:
@@ -84,20 +88,32 @@ class Encoder:
         return array(self.code, ids).tobytes()
 
     def _learn(self, words: set[bytes]) -> None:
-        rest = []
+        rest, known, marks = [], self.known, self.marks
         for word in words:
             text = word.decode()
-            # A mark after a letter is a token of its own, whatever the word.
-            mark = text[-1] if self.cuts_marks and text[-1] in ".," and text[:-1].isalpha() else ""
-            letters = text.removesuffix(mark)
-            small = letters.lower() if letters.isascii() and self.folds else letters
-            if self.direct and small.isalpha() and small == small.lower() and is_normalized("NFC", small):
-                self.known[word] = self._pack(self._model_ids(small)) + self.marks[mark]
+            # Marks after a letter are tokens of their own, whatever the word.
+            letters = text.rstrip(_MARKS) if self.cuts_marks else text
+            if not self.direct or not letters.isalpha():
+                rest.append(word)
+                continue
+            if self.folds and (letters.isascii() or max(letters) < _SIMPLE_LETTERS and "\u0130" not in letters):
+                small = letters.lower()
+            elif letters == letters.lower() and is_normalized("NFC", letters):
+                small = letters
             else:
                 rest.append(word)
+                continue
+            end = text[len(letters):]
+            if end not in marks:
+                marks[end] = self._pack(self._ids(end))
+            stem = small.encode()
+            ids = known.get(stem)
+            if ids is None:
+                ids = known[stem] = self._pack(self._model_ids(small))
+            known[word] = ids + marks[end]
         found = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
         for word, encoding in zip(rest, found, strict=True):
-            self.known[word] = self._pack(encoding.ids)
+            known[word] = self._pack(encoding.ids)
 
     def encode(self, text: bytes) -> bytes:
         if not self.by_word:
@@ -107,6 +123,7 @@ class Encoder:
         if None in ids:
             if len(self.known) > _REMEMBERED:
                 self.known.clear()
+                self.marks = {"": b""}
             self._learn(set(words).difference(self.known))
             ids = map(self.known.get, words)
         return b"".join(ids)
@@ -114,6 +131,8 @@ class Encoder:
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
+    # A task has one core; threads of the tokenizer would only wait for each other.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Encoder(definition)
 
 
