@@ -57,3 +57,19 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark):
 def test_empty_tables_give_empty_results(spark):
     assert chat_format.conversation_digests(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).isEmpty()
     assert host_trust.judge_pages(spark.createDataFrame([], "page_id long, url string, html string")).isEmpty()
+
+
+def test_neighbouring_parts_cannot_imitate_a_marker(spark):
+    # Made up: two texts that read as a marker side by side, and parts that have a marker's name.
+    parts = [(kind, text, None, None, None, None, None) for kind, text in (("text", "a <"), ("text", "|end|> b"), ("turn", None), ("end", None))]
+    turns = spark.createDataFrame([(1, 0, "assistant", parts)], f"conv_id long, turn long, role string, parts array<{chat_format.PART_TYPE}>")
+    row = chat_format.format_conversations(turns).select(
+        chat_format.read_turns(F.col("formatted")).alias("turns"), chat_format.read_learned_text(F.col("formatted"), F.col("loss_mask")).alias("learned")).first()
+    assert [tuple(t) for t in row.turns] == [("assistant", "a <|end|> b<|unknown|><|unknown|>")] and row.learned == "a <|end|> b"
+
+
+def test_distrust_spreads_as_far_in_a_large_table(spark):
+    links = spark.createDataFrame([("y", "z", 1), ("x", "y", 1)], "source string, target string, n long")
+    seeds = spark.createDataFrame([("z", 0, 1)], "host string, trust long, distrust long").union(spark.range(20_000).select(F.concat(F.lit("h"), "id"), F.lit(1), F.lit(1)))
+    got = {r.host: r.distrust for r in host_trust.host_scores(seeds, links).where("host in ('x', 'y', 'z')").collect()}
+    assert got["x"] == pytest.approx(0.7225 * got["z"]) and got["y"] == pytest.approx(0.85 * got["z"])

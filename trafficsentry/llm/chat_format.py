@@ -1,8 +1,8 @@
 """Format conversations of typed content parts as training text, reversibly.
 
 A turn becomes `<|turn|>role<|text|>content<|end|>`. In roles and texts a backslash
-is doubled and `<|` becomes `<\\|`, so no text can imitate a marker and every text can
-be read back. An image, audio or document part leaves its placeholder in the content,
+is doubled and `|` becomes `\\|`, so no text, and no two texts side by side, can imitate
+a marker, and every text can be read back. An image, audio or document part leaves its placeholder in the content,
 and an entry in the attachments with its reference and the number of tokens that it
 expands to. The loss mask lists the ranges of the formatted text that a model learns to
 write: the text parts of assistant turns.
@@ -22,7 +22,7 @@ PATCH_PIXELS, TOKENS_PER_SECOND, TOKENS_PER_PAGE = 28, 25, 1500
 
 
 def escape(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("|"), F.lit("\\|"))
 
 
 def unescape(text: Column) -> Column:
@@ -40,8 +40,10 @@ def _is_text(part: Column) -> Column:
 
 
 def _render(part: Column) -> Column:
+    # A part that has a marker's name is one of unknown type.
+    kind = F.when(~part["type"].isin("turn", "end"), escape(part["type"]))
     return F.when(_is_text(part), F.coalesce(escape(part["text"]), F.lit(""))).otherwise(
-        F.concat(F.lit("<|"), F.coalesce(escape(part["type"]), F.lit("unknown")), F.lit("|>")))
+        F.concat(F.lit("<|"), F.coalesce(kind, F.lit("unknown")), F.lit("|>")))
 
 
 def _tokens(part: Column) -> Column:

@@ -20,8 +20,8 @@ from trafficsentry.session import materialize
 
 DAMPING = 0.85
 DISTRUST_SHARE = 0.75
-# Rounds end when less than this share of all rank still moves; at this damping that takes 57 at most.
-SETTLED = 1e-4
+# Rounds end when no host still receives more than this share of what it has. How large the table is plays no part.
+SETTLED = 1e-3
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # The host and the path of a url: what follows the first ://.
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -76,17 +76,17 @@ def host_scores(seeds: DataFrame, links: DataFrame, damping: float = DAMPING) ->
     out = both.groupBy("kind", "host").agg(F.sum("n").alias("all"))
     edges = materialize(both.join(out, ["kind", "host"]).select("kind", "host", "to", (F.col("n") / F.col("all")).alias("share")), "host-links")
     # Each round passes on what arrived in the last; the sum of all arrivals is the rank.
-    moving, parts = start, [start]
-    left = 1.0
-    while left > SETTLED:
+    moving = ranks = start
+    while not moving.isEmpty():
         moving = materialize(
             moving.join(edges, ["kind", "host"]).groupBy("kind", F.col("to").alias("host"))
             .agg((damping * F.sum(F.col("rank") * F.col("share"))).alias("rank")), "rank-moves")
-        left = moving.agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-        parts.append(moving)
-    ranks = parts[0]
-    for part in parts[1:]:
-        ranks = ranks.union(part)
+        ranks = materialize(
+            ranks.select("kind", "host", "rank", F.lit(0.0).alias("new")).union(moving.select("kind", "host", "rank", F.col("rank").alias("new")))
+            .groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("new").alias("new")), "ranks")
+        if ranks.where(F.col("new") > SETTLED * F.col("rank")).isEmpty():
+            break
+        ranks = ranks.drop("new")
     amounts = [F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind) for kind in ("trust", "distrust")]
     return ranks.groupBy("host").agg(*amounts)
 

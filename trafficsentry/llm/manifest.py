@@ -214,9 +214,10 @@ def proved_documents(
     table gives an empty result. Other columns are ignored.
     """
     now = [docs[(current or {}).get(field, field)] for field in fields]
-    leaves = docs.select(
+    # Written before they are sorted, because a sort reads its input twice.
+    leaves = materialize(docs.select(
         docs[id_column].alias("id"), docs[group_column].alias("group"),
-        leaf_digest([docs[field] for field in fields]).alias("leaf"), leaf_digest(now).alias("current_leaf"))
+        leaf_digest([docs[field] for field in fields]).alias("leaf"), leaf_digest(now).alias("current_leaf")), "leaf-digests")
     placed = materialize(with_places(leaves, F.col("group"), [F.col("id").asc_nulls_first(), F.col("leaf").asc()]).drop("group"), "leaves")
     nodes = build_nodes(placed.withColumnRenamed("leaf", "digest"))
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trafficsentry.llm.row_keys import FIRST_OWN_KEY, with_row_keys
 from trafficsentry.llm.words import ALPHANUMERIC, covered, find_words, in_parts, text_bytes, window_hashes
 from trafficsentry.session import materialize
 
@@ -221,11 +222,19 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     (n_hit reaches percent of n_words and is not 0). Null and empty texts have no
     words and are clean; items without words match nothing; an item without an id
     counts as a hit but is not listed. An empty benchmark leaves every document clean.
-    Rows that repeat a doc_id must repeat its text. Other columns are ignored.
+    Rows that repeat a doc_id must repeat its text; rows without one are judged by
+    themselves. Other columns are ignored.
     """
-    index = PhraseIndex(docs, benchmark, window)
+    texts = with_row_keys(docs.select("doc_id", "text"), "doc_id", "id")
+    found = keyed_overlap(texts.select("id", "text"), benchmark, window, percent)
+    return found.select(F.when(F.col("id") < FIRST_OWN_KEY, F.col("id")).alias("doc_id"), "n_words", "n_hit", "item_ids", "contaminated")
+
+
+def keyed_overlap(texts: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, percent: int = 5) -> DataFrame:
+    """As benchmark_overlap, for texts with a key (id) that is never null and that the result has as well."""
+    index = PhraseIndex(texts, benchmark, window, id_column="id")
     hit = F.coalesce("n_hit", F.lit(0))
     return index.lengths.join(index.exact_matches(), "id", "left").select(
-        F.col("id").alias("doc_id"), "n_words", hit.alias("n_hit"),
+        "id", "n_words", hit.alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
         ((hit > 0) & (hit * 100 >= F.col("n_words") * percent)).alias("contaminated"))

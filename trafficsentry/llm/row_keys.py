@@ -19,3 +19,11 @@ def with_row_keys(docs: DataFrame, id_column: str, key: str) -> DataFrame:
     keyed = docs.withColumn(key, F.col(id_column).cast("bigint"))
     unnamed = keyed.where(F.col(key).isNull()).withColumn(key, F.lit(FIRST_OWN_KEY) + F.monotonically_increasing_id())
     return keyed.where(F.col(key).isNotNull()).unionByName(materialize(unnamed, "rows-without-id"))
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """The name, with as many underscores behind it as it takes to differ from all columns."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name

@@ -79,7 +79,7 @@ def _with_words_up_to(rows: DataFrame, column: str) -> DataFrame:
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = rows.groupBy("source", "range").agg(F.sum(column).alias("words")).select(
         "source", "range", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("source", "range").orderBy("key", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = Window.partitionBy("source", "range").orderBy("key", "id", "row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         rows.withColumn("up_to", F.sum(column).over(within)).alias("p")
         .join(offsets.alias("o"), F.expr("p.source <=> o.source and p.range = o.range"))
@@ -102,13 +102,14 @@ def mix_sources(
     sized = materialize(
         docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(source_column).cast("string").alias("source"),
                     F.col(text_column).cast("binary").alias("text"))
-        .mapInArrow(_size_batches, "id long, source string, size long, quality double"), "sizes")
+        .mapInArrow(_size_batches, "id long, source string, size long, quality double")
+        .withColumn("row", F.monotonically_increasing_id()), "sizes")
     targets = materialize(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_epochs), "targets")
     # 53 bits of hash as a number between 0 and 1, never either.
     draw = (F.shiftrightunsigned(F.xxhash64(F.coalesce("id", F.lit(-1)), F.lit(seed)), 11) + 0.5) / float(1 << 53)
     keyed = sized.withColumn("key", -F.log(draw) / F.col("quality"))
     ranges = materialize(
-        keyed.repartitionByRange("source", "key", "id").withColumn("range", F.spark_partition_id()), "sorted-ranges")
+        keyed.repartitionByRange("source", "key", "id", "row").withColumn("range", F.spark_partition_id()), "sorted-ranges")
     epochs = F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
     rest = F.col("target") - epochs * F.col("source_size")
     budgeted = materialize(
@@ -128,8 +129,8 @@ def mix_sources(
     others = _of_source(budgeted.where("not drawn and size > 0"), left, "left")
     last = materialize(
         others.withColumn("off", F.abs(F.col("size") - F.col("left"))).where("off < left")
-        .groupBy("source").agg(F.min_by("id", F.struct("off", "key", "id")).alias("last")), "last-documents")
-    extra = F.col("drawn") | F.coalesce(F.col("last") == F.col("id"), F.lit(False))
+        .groupBy("source").agg(F.min_by("row", F.struct("off", "key", "id", "row")).alias("last")), "last-documents")
+    extra = F.col("drawn") | F.coalesce(F.col("last") == F.col("row"), F.lit(False))
     return (
         _of_source(budgeted, last, "last", how="left")
         .withColumn("copies", F.col("epochs") + extra.cast("int"))
