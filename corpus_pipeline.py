@@ -5,9 +5,9 @@ Parquet and read again as the next stage's documents. The filtering stages and t
 return the columns of documents; the last stage returns the list of written documents.
 folder holds the tables that stages consult: labels and benchmark.
 
-Documents are judged by their ids: rows that repeat an id stay or go together, and a
-null id counts as an id; only near copies without an id are judged row by row. Nulls in other columns, empty texts and an empty table pass
-through each stage as its operator describes.
+Rows that repeat an id stay or go together, except in the quality stage, which judges
+each row; rows without an id are judged by themselves. Nulls in other columns, empty
+texts and an empty table pass through each stage as its operator describes.
 """
 
 from __future__ import annotations
@@ -18,17 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficsentry.llm import near_duplicates, phrase_index, site_quality, source_mix, token_files
-from trafficsentry.llm.row_keys import with_row_keys
-from trafficsentry.session import checkpoint_folder
+from trafficsentry.llm.row_keys import free_name, with_row_keys
+from trafficsentry.session import checkpoint_folder, materialize
 
 # Documents whose runs of five words are at least this similar are near copies.
 NEAR_COPY_PERCENT = 80
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of docs whose doc_id is in chosen."""
-    ids = chosen.select(F.col("doc_id").alias("_chosen_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_chosen_id"]), "left_semi")
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents without the dropped keys. These are written first: knowing their size, Spark need not shuffle texts if they are few."""
+    return keyed.join(materialize(dropped, "dropped-documents"), dropped.columns[0], "left_anti")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,22 +38,26 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies."""
-    keyed = with_row_keys(docs, "doc_id", "_key")
-    groups = near_duplicates.near_duplicate_groups(keyed, percent=NEAR_COPY_PERCENT, id_column="_key")
-    return keyed.join(groups.where("kept").select("_key"), "_key", "left_semi").select(*docs.columns)
+    key = free_name(docs, "_key")
+    keyed = with_row_keys(docs, "doc_id", key)
+    groups = near_duplicates.near_duplicate_groups(keyed, percent=NEAR_COPY_PERCENT, id_column=key)
+    return _without(keyed, groups.groupBy(key).agg(F.bool_or("kept").alias("kept")).where("not kept").select(key)).select(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents of which a twentieth or more is benchmark text."""
-    found = phrase_index.benchmark_overlap(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return _only(docs, found.where("not contaminated"))
+    key = free_name(docs, "_key")
+    keyed = with_row_keys(docs, "doc_id", key)
+    found = phrase_index.keyed_overlap(keyed.select(F.col(key).alias("id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return _without(keyed, found.where("contaminated").select(F.col("id").alias(key))).select(*docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeats or leaves out documents so that each source has its share of words."""
-    copies = source_mix.mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.first("copies").alias("_copies"))
-    times = F.explode(F.sequence(F.lit(1), F.col("_copies")))
-    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"])).withColumn("_copy", times).select(*[docs[c] for c in docs.columns])
+    key, copy = free_name(docs, "_key"), free_name(docs, "_copy")
+    keyed = with_row_keys(docs, "doc_id", key)
+    mixed = source_mix.mix_sources(keyed, id_column=key).where("copies > 0").groupBy(key).agg(F.first("copies").alias(copy))
+    return keyed.join(mixed, key).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copy)))).select(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
