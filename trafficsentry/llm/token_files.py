@@ -35,8 +35,8 @@ from trafficsentry.session import checkpoint_folder, materialize
 SEQUENCE_LENGTH = 2048
 END_ID = 2
 _SEQUENCES_PER_BATCH = 256
-# Words whose ids a task remembers: about 250 MB.
-_REMEMBERED = 1_500_000
+# Words whose ids a task remembers at most, about 100 MB; the half that was used last stays when it is full.
+_REMEMBERED = 600_000
 
 
 def _byte_level() -> dict[int, int]:
@@ -75,6 +75,7 @@ class Encoder:
         self.cuts_marks = self.direct and all(self._ids(w + m) == self._ids(w) + self._ids(m) for w in ("a", "thes", "é") for m in (".", ",", "***", "!?", ").", "$%&"))
         self.marks = {"": b""}
         self.known: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -107,7 +108,7 @@ class Encoder:
             if end not in marks:
                 marks[end] = self._pack(self._ids(end))
             stem = small.encode()
-            ids = known.get(stem)
+            ids = known.get(stem) or self.earlier.get(stem)
             if ids is None:
                 ids = known[stem] = self._pack(self._model_ids(small))
             known[word] = ids + marks[end]
@@ -121,10 +122,12 @@ class Encoder:
         words = text.split()
         ids = list(map(self.known.get, words))
         if None in ids:
-            if len(self.known) > _REMEMBERED:
-                self.known.clear()
-                self.marks = {"": b""}
-            self._learn(set(words).difference(self.known))
+            if len(self.known) > _REMEMBERED // 2:
+                self.known, self.earlier, self.marks = {}, self.known, {"": b""}
+            new = set(words).difference(self.known)
+            again = {word for word in new if word in self.earlier}
+            self.known.update(zip(again, map(self.earlier.get, again), strict=True))
+            self._learn(new - again)
             ids = map(self.known.get, words)
         return b"".join(ids)
 
