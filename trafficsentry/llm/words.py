@@ -8,6 +8,7 @@ the byte-level arithmetic works on slices of 128 kB.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -106,6 +107,14 @@ def in_parts(batches: Iterator[pa.RecordBatch], most_bytes: int = PART_BYTES) ->
             stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + most_bytes, "right")) - 1)
             yield batch.slice(start, stop - start)
             start = stop
+    _return_memory()
+
+
+def _return_memory() -> None:
+    """Gives memory that a task no longer uses back to the system: its Python worker lives on, beside Spark's own memory."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
