@@ -23,6 +23,15 @@ from trafficsentry.session import checkpoint_folder, materialize
 
 # Documents whose runs of five words are at least this similar are near copies.
 NEAR_COPY_PERCENT = 80
+BATCH_DOCUMENTS = 1000
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Lowers the rows that Spark hands to Python at once. At its default of 10,000, a batch of texts takes tens of
+    megabytes several times over, in memory that Spark keeps outside its heap."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_DOCUMENTS:
+        spark.conf.set(setting, BATCH_DOCUMENTS)
 
 
 def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -32,12 +41,14 @@ def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the classifier finds poor or toxic."""
+    _bound_batches(spark)
     model = site_quality.train_text_model(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return site_quality.good_documents(docs, model)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies."""
+    _bound_batches(spark)
     key = free_name(docs, "_key")
     keyed = with_row_keys(docs, "doc_id", key)
     groups = near_duplicates.near_duplicate_groups(keyed, percent=NEAR_COPY_PERCENT, id_column=key)
@@ -46,6 +57,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents of which a twentieth or more is benchmark text."""
+    _bound_batches(spark)
     key = free_name(docs, "_key")
     keyed = with_row_keys(docs, "doc_id", key)
     found = phrase_index.keyed_overlap(keyed.select(F.col(key).alias("id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
@@ -54,6 +66,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeats or leaves out documents so that each source has its share of words."""
+    _bound_batches(spark)
     key, copy = free_name(docs, "_key"), free_name(docs, "_copy")
     keyed = with_row_keys(docs, "doc_id", key)
     mixed = source_mix.mix_sources(keyed, id_column=key).where("copies > 0").groupBy(key).agg(F.first("copies").alias(copy))
@@ -62,6 +75,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Writes the documents as token files and lists them as read back."""
+    _bound_batches(spark)
     return token_files.token_file_round_trip(docs)
 
 
