@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from trafficsentry.llm.words import kept_between_tasks
 from trafficsentry.session import checkpoint_folder, materialize
 
 SEQUENCE_LENGTH = 2048
@@ -139,6 +140,9 @@ def _encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+kept_between_tasks.append(_encoder.cache_clear)
+
+
 def _schema(kind: np.dtype, length: int) -> pa.Schema:
     return pa.schema({
         "tokens": pa.list_(pa.from_numpy_dtype(kind), length), "mask": pa.list_(pa.bool_(), length),

@@ -9,7 +9,7 @@ the byte-level arithmetic works on slices of 128 kB.
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -96,11 +96,17 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+# Functions that free what an operator keeps in a Python worker for its next task, once another operator runs there.
+kept_between_tasks: list[Callable[[], None]] = []
+
+
 def in_parts(batches: Iterator[pa.RecordBatch], most_bytes: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches' rows in slices whose texts have about most_bytes at most; a longer text is a slice of its own.
 
     Word arrays take many times the memory of their texts, so they are made for one slice at a time.
     """
+    for forget in kept_between_tasks:
+        forget()
     for batch in batches:
         offsets, start = text_bytes(batch["text"])[1], 0
         while start < len(batch):
