@@ -1,6 +1,9 @@
 """Components against a union-find, approximate answers against their bounds,
 and the shape of the model outputs."""
 
+import math
+import random
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -107,3 +110,44 @@ def test_model_outputs(spark, folder):
     assert len(scores) == analytics.subscriber_hourly_series(spark, folder).count()
     # Every hour with a ratio is scored, negative ratios and short histories included.
     assert all(r.ratio_score is not None and r.anomalous is not None for r in scores if r.ratio is not None)
+
+
+def otsu_by_hand(ratios):
+    """Every cut between two bins, scored on its own."""
+    bins = {}
+    for r in ratios:
+        bins.setdefault(math.floor(math.asinh(r / models.SMALL_RATIO) / models.BIN_WIDTH), []).append(r)
+    best, edges = -1.0, None
+    for cut in sorted(bins)[:-1]:
+        low = [b for b, rs in bins.items() if b <= cut for _ in rs]
+        high = [b for b, rs in bins.items() if b > cut for _ in rs]
+        score = len(low) * len(high) * (sum(low) / len(low) - sum(high) / len(high)) ** 2
+        if score > best * (1 + 1e-12):
+            best, edges = score, (max(r for b, rs in bins.items() if b <= cut for r in rs), min(r for b, rs in bins.items() if b > cut for r in rs))
+    return edges
+
+
+def test_threshold_separates_two_modes_and_counts_every_ratio(spark):
+    rng = random.Random(3)
+    # Switch 1 has two clear modes, zero and negative ratios among them; switch 2 one ratio only; switch 3 none.
+    first = [rng.uniform(0.02, 0.2) for _ in range(300)] + [rng.uniform(3, 30) for _ in range(60)] + [0.0] * 5 + [-0.01, 1e12]
+    rows = [(1, r) for r in first] + [(2, 0.5)] * 3 + [(3, float("nan"))]
+    fits = {r.IdPSX: r for r in models.fit_thresholds(models.ratio_histogram(
+        spark.createDataFrame(rows, "IdPSX int, up_down_ratio double"))).collect()}
+    below, above = otsu_by_hand(first)
+    assert below <= fits[1].threshold < above and 0.2 < fits[1].threshold < 3
+    assert (fits[1].groups, fits[1].flagged_at_fit, fits[1].flagged_at_default) == (367, 61, 61)
+    assert (fits[2].threshold, fits[2].groups, fits[2].flagged_at_fit) == (None, 3, 0)
+    assert (fits[3].threshold, fits[3].groups, fits[3].flagged_at_fit) == (None, 1, 0)
+
+
+def test_fitted_thresholds_count_all_groups(spark, folder):
+    groups = detection.score_sessions(spark, folder).select("IdPSX", "up_down_ratio").toPandas()
+    for fit in models.ratio_threshold_fit(spark, folder).collect():
+        ratios = groups.up_down_ratio if fit.IdPSX is None else groups.up_down_ratio[groups.IdPSX == fit.IdPSX]
+        assert fit.groups == len(ratios)
+        assert fit.flagged_at_default == (ratios > 0.924).sum()
+        if fit.threshold is not None:
+            assert fit.flagged_at_fit == (ratios > fit.threshold).sum()
+            below, above = otsu_by_hand(ratios.dropna())
+            assert below <= fit.threshold < above

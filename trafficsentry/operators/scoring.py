@@ -17,7 +17,7 @@ execution can split when one (subscriber, hour) is hot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficsentry import DEFAULT_MIN_STREAK, DEFAULT_THRESHOLD
@@ -41,17 +41,18 @@ def flag_anomalies(df: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataF
     return df.withColumn("Hacked", ~F.isnan(ratio) & (ratio > F.lit(float(threshold))))
 
 
-def hour_streaks(flagged: DataFrame) -> DataFrame:
-    """Per (IdSubscriber, hour): the first row's key, its hour gap and its streak."""
+def hour_streaks(flagged: DataFrame, **sums: Column) -> DataFrame:
+    """Per (IdSubscriber, hour): the first row's key, its hour gap and its streak, and the named aggregates of the hour's rows."""
     summary = flagged.groupBy("IdSubscriber", "hour").agg(
         F.count(F.lit(1)).alias("n"),
         F.min(F.struct("IdSession", "IdPSX", "Hacked")).alias("first"),
         F.max(F.struct("IdSession", "IdPSX", "Hacked")).alias("last"),
+        *[total.alias(name) for name, total in sums.items()],
     )
     w = Window.partitionBy("IdSubscriber").orderBy("hour")
     hn = hour_number(F.col("hour"))
     step1 = summary.select(
-        "IdSubscriber", "hour", "n", "first",
+        "IdSubscriber", "hour", "n", "first", *sums,
         F.coalesce(hn - F.lag(hn).over(w), F.lit(1)).cast("bigint").alias("gap"),
         F.lag("n").over(w).alias("prev_n"),
         F.lag("first.Hacked").over(w).alias("prev_first_hacked"),
@@ -78,9 +79,24 @@ def hour_streaks(flagged: DataFrame) -> DataFrame:
         F.col("first.IdPSX").alias("first_psx"),
         "gap",
         (F.col("start") % 4 + F.col("idx") - F.floor(F.col("start") / 4)).cast("bigint").alias("first_streak"),
+        *sums,
     )
 
 
+def longest_streaks(flagged: DataFrame) -> DataFrame:
+    """Per subscriber: groups, flagged_groups, max_streak and traffic.
+
+    Within an hour only the first row's streak can exceed 1, so the per-hour summary holds the longest one and the
+    groups are aggregated once, without joining streaks back to them.
+    """
+    hours = hour_streaks(
+        flagged, groups=F.count(F.lit(1)), flagged_groups=F.count_if("Hacked"), traffic=F.sum("Traffic"))
+    longest = F.greatest("first_streak", (F.col("flagged_groups") > 0).cast("bigint"))
+    return hours.groupBy("IdSubscriber").agg(
+        F.sum("groups").alias("groups"), F.sum("flagged_groups").alias("flagged_groups"),
+        F.max(longest).alias("max_streak"), F.sum("traffic").alias("traffic"))
+
+
 def with_streaks(flagged: DataFrame, cut_lineage: bool = True) -> DataFrame:
     """Add hour_diff and streak to flagged hourly groups.
 

@@ -181,13 +181,7 @@ def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def subscriber_max_streak(spark: SparkSession, folder: str) -> DataFrame:
     """Each subscriber's longest streak, flagged groups and traffic."""
-    s = detection.scored(SessionTables(spark, folder))
-    return s.groupBy("IdSubscriber").agg(
-        F.count(F.lit(1)).alias("groups"),
-        F.count_if("Hacked").alias("flagged_groups"),
-        F.max("streak").alias("max_streak"),
-        F.sum("Traffic").alias("traffic"),
-    )
+    return scoring.longest_streaks(scoring.flag_anomalies(scoring.with_up_down_ratio(detection.hourly(SessionTables(spark, folder)))))
 
 
 def anomaly_episodes(spark: SparkSession, folder: str) -> DataFrame:
