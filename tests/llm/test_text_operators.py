@@ -226,6 +226,44 @@ def test_licence_notices_survive_typing_errors(spark):
     assert got[0].score == 1.0 and 0 < got[2].score < 1 and got[4].score == 0
 
 
+def test_the_closest_of_overlapping_notices_counts(spark):
+    rows = [
+        (1, "Licensed under the GNU General Public License, version 3 or later"), (2, "Licensed under the GNU General Public License"),
+        (3, "licensed under CC-BY-SA"), (4, "Licensed undr CC BY-ND. Elsewhere: GNU Lesser General Public Licence"),
+        (5, "SPDX-License-Identifier: GPL-2.0")]
+    got = by_id(license_notices.notice_labels(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [r.labels for r in got] == ["gpl-3", "gpl", "cc-by-sa", "cc-by-nd,lgpl", "gpl-2"]
+
+
+def edits_between(a, b):
+    row = list(range(len(b) + 1))
+    for n, x in enumerate(a, 1):
+        last, row[0] = row[0], n
+        for m, y in enumerate(b, 1):
+            last, row[m] = row[m], min(row[m] + 1, row[m - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_notices_equal_comparing_every_run_of_words(spark):
+    """Each text holds one notice at most, with up to one edit too many."""
+    rng = random.Random(4)
+    notices = [("all rights reserved by the makers", "own"), ("free to copy and share", "free")]
+    rows = []
+    for n in range(300):
+        text = list(notices[n % 2][0])
+        for _ in range(rng.randrange(5)):
+            at = rng.randrange(len(text))
+            text[at : at + 1] = rng.choice([[], [rng.choice("abcxyz")], [text[at], rng.choice("abcxyz")]])
+        rows.append((n, f"zzz {''.join(text)} qqq www"))
+    got = {r.doc_id: [(m.label, m.edits) for m in r.notices] for r in license_notices.find_notices(
+        spark.createDataFrame(rows, "doc_id long, text string"), notices=tuple(notices)).collect()}
+    for n, text in rows:
+        words = text.split()
+        runs = [" ".join(words[a:b]) for a in range(len(words)) for b in range(a + 1, len(words) + 1)]
+        best = [(min(edits_between(run, notice) for run in runs), len(notice) // 10, label) for notice, label in notices]
+        assert got[n] == [(label, edits) for edits, most, label in best if edits <= most], text
+
+
 def test_line_counts_and_labels(spark):
     good = "The quiet river runs past the old mill and the green field."
     poor = "BUY!! NOW!! $$$ ### %%% &&&"
