@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficsentry.functions import truncate_to_hour
@@ -23,7 +23,8 @@ def with_hour(df: DataFrame, ts_col: str = "TurnOn") -> DataFrame:
     return df.withColumn("hour", truncate_to_hour(F.col(ts_col)))
 
 
-def hourly_rollup(clean: DataFrame, counted: F.Column | None = None, more_keys: tuple[str, ...] = ()) -> DataFrame:
+def hourly_rollup(clean: DataFrame, counted: Column | None = None, more_keys: tuple[str, ...] = (),
+                  **more_totals: Column) -> DataFrame:
     """One row per (IdSession, IdSubscriber, hour, IdPSX) with summed bytes.
 
     Bytes count toward the start hour; a repeated line counts each time; TurnOn
@@ -32,7 +33,8 @@ def hourly_rollup(clean: DataFrame, counted: F.Column | None = None, more_keys:
     (count of start times > 0) rather than a row filter: a filter on the parsed
     time would be pushed below the projection and parse every line twice.
     With counted, only lines where it is true contribute, and groups without
-    such a line are dropped, again without a row filter. more_keys names further columns to group by.
+    such a line are dropped, again without a row filter. more_keys names further columns to group by, more_totals further
+    aggregates of a group's lines.
     """
     keyed = clean.where(
         F.col("IdSession").isNotNull() & F.col("IdSubscriber").isNotNull() & F.col("IdPSX").isNotNull()
@@ -48,9 +50,10 @@ def hourly_rollup(clean: DataFrame, counted: F.Column | None = None, more_keys:
             F.sum(only("UpTx")).alias("UpTx"),
             F.sum(only("DownTx")).alias("DownTx"),
             F.count_if(use).alias("_timed"),
+            *[total.alias(name) for name, total in more_totals.items()],
         )
         .where(F.col("_timed") > 0)
-        .select(*more_keys, *ROLLUP_COLUMNS)
+        .select(*more_keys, *ROLLUP_COLUMNS, *more_totals)
     )
 
 

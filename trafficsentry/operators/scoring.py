@@ -35,10 +35,18 @@ def with_up_down_ratio(df: DataFrame) -> DataFrame:
     return df.withColumn("up_down_ratio", safe_ratio(F.col("UpTx"), F.col("DownTx")))
 
 
+def _above(ratio: Column, threshold: float) -> Column:
+    return ~F.isnan(ratio) & (ratio > F.lit(float(threshold)))
+
+
 def flag_anomalies(df: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Hacked = up_down_ratio strictly above threshold (a NaN ratio is not flagged)."""
-    ratio = F.col("up_down_ratio")
-    return df.withColumn("Hacked", ~F.isnan(ratio) & (ratio > F.lit(float(threshold))))
+    return df.withColumn("Hacked", _above(F.col("up_down_ratio"), threshold))
+
+
+def is_anomalous(up: Column, down: Column, threshold: float = DEFAULT_THRESHOLD) -> Column:
+    """The flag of a group with these byte sums, as flag_anomalies gives it."""
+    return _above(safe_ratio(up, down), threshold)
 
 
 def hour_streaks(flagged: DataFrame, **sums: Column) -> DataFrame:

@@ -19,14 +19,18 @@ def on_time_rollup(tables: SessionTables, lateness_hours: int = lateness.DEFAULT
 
 
 def late_line_flag_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups whose sustained flag differs, or which exist on one side only,
-    between scores over on-time lines and scores over all lines."""
+    """Groups whose flag differs between on-time lines and all lines, or which only late lines have.
+
+    One rollup holds a group's sums over all its lines next to those over its on-time lines. A flag depends on these sums
+    alone, so nothing is scored or joined; on_time_flag is null for a group without on-time lines.
+    """
     tables = SessionTables(spark, folder)
-    final = scoring.score_sessions(detection.hourly(tables)).select(*GROUP_KEYS, F.col("Hacked_long").alias("final_flag"))
-    early = scoring.score_sessions(on_time_rollup(tables)).select(*GROUP_KEYS, F.col("Hacked_long").alias("on_time_flag"))
-    both = early.join(final, GROUP_KEYS, "full_outer")
-    changed = (
-        F.col("on_time_flag").isNull() | F.col("final_flag").isNull()
-        | (F.col("on_time_flag") != F.col("final_flag"))
-    )
-    return both.where(changed).select(*GROUP_KEYS, "on_time_flag", "final_flag")
+    lines = with_landing(tables, detection.cleaned(tables))
+    counted = F.col("TurnOn").isNotNull() & lateness.on_time(F.col("landed_at"), F.col("TurnOn"))
+    groups = rollup.hourly_rollup(
+        lines, early_lines=F.count_if(counted), early_up=F.sum(F.when(counted, F.col("UpTx"))),
+        early_down=F.sum(F.when(counted, F.col("DownTx"))))
+    flags = groups.select(
+        *GROUP_KEYS, F.when(F.col("early_lines") > 0, scoring.is_anomalous(F.col("early_up"), F.col("early_down"))).alias("on_time_flag"),
+        scoring.is_anomalous(F.col("UpTx"), F.col("DownTx")).alias("final_flag"))
+    return flags.where(F.col("on_time_flag").isNull() | (F.col("on_time_flag") != F.col("final_flag")))
