@@ -122,14 +122,20 @@ class Encoder:
             return self._pack(self._ids(text.decode()))
         words = text.split()
         ids = list(map(self.known.get, words))
-        if None in ids:
+        missing = [place for place, found in enumerate(ids) if found is None]
+        if missing:
             if len(self.known) > _REMEMBERED // 2:
                 self.known, self.earlier, self.marks = {}, self.known, {"": b""}
-            new = set(words).difference(self.known)
-            again = {word for word in new if word in self.earlier}
-            self.known.update(zip(again, map(self.earlier.get, again), strict=True))
-            self._learn(new - again)
-            ids = map(self.known.get, words)
+            new = set()
+            for word in {words[place] for place in missing}:
+                if (found := self.earlier.get(word)) is None:
+                    new.add(word)
+                else:
+                    self.known[word] = found
+            self._learn(new)
+            # Known words have their ids already; only the places of missing ones are looked up again.
+            for place in missing:
+                ids[place] = self.known[words[place]]
         return b"".join(ids)
 
 
