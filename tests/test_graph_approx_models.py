@@ -141,6 +141,13 @@ def test_threshold_separates_two_modes_and_counts_every_ratio(spark):
     assert (fits[3].threshold, fits[3].groups, fits[3].flagged_at_fit) == (None, 1, 0)
 
 
+def test_threshold_takes_huge_negative_ratios(spark):
+    ratios = [-1e200, -3e9, -2e6, -1.0, 0.1, 0.2, 5e6, 1e200]
+    groups = spark.createDataFrame([(1, r) for r in ratios], "IdPSX int, up_down_ratio double")
+    fit = models.fit_thresholds(models.ratio_histogram(groups)).first()
+    assert fit.groups == len(ratios) and fit.flagged_at_fit == sum(r > fit.threshold for r in ratios) > 0
+
+
 def test_fitted_thresholds_count_all_groups(spark, folder):
     groups = detection.score_sessions(spark, folder).select("IdPSX", "up_down_ratio").toPandas()
     for fit in models.ratio_threshold_fit(spark, folder).collect():
