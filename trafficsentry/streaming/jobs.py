@@ -155,18 +155,20 @@ def run_distinct_lines(spark: SparkSession, landing: str, out: str, checkpoint:
     """Pass each distinct line on once, however late it lands or is delivered again.
 
     Equal lines name the same file, so a batch is compared only with the stored
-    lines of the files it names. The stored lines are the memory of what was seen:
-    nothing expires, and a restart goes on from them.
+    lines of the files it names again, which are none as a rule. The stored lines
+    are the memory of what was seen: nothing expires, and a restart goes on from them.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = batch.select(*LINE_COLUMNS).distinct()
-        stored = read_log(spark, f"{out}/lines")
-        if stored is not None:
-            # A repeated batch must not meet its own first attempt.
-            earlier = stored.where(F.col("batch") < batch_id).join(batch.select("file_name").distinct(), "file_name", "left_semi")
-            lines = lines.subtract(earlier.select(*LINE_COLUMNS))
-            lines = materialize(lines, "distinct-lines")
+        # A repeated batch must not meet its own first attempt.
+        earlier = read_log(spark, f"{out}/lines", before=batch_id)
+        if earlier is not None:
+            # Written first: knowing how few names there are, Spark need not shuffle the stored lines to find theirs.
+            names = lambda rows: rows.select("file_name").distinct()
+            again = materialize(names(earlier).join(names(batch), "file_name", "left_semi"), "files-named-again")
+            if not again.isEmpty():
+                lines = lines.subtract(earlier.join(again, "file_name", "left_semi").select(*LINE_COLUMNS))
         write_batch(lines, f"{out}/lines", batch_id)
 
     return _run(line_stream(spark, landing, files_per_batch), checkpoint, handle, every)

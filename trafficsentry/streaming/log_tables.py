@@ -68,9 +68,9 @@ def _read_parts(spark: SparkSession, table: str, parts: list[tuple[int, int, str
     return logs[0].unionByName(logs[1]) if len(logs) == 2 else logs[0] if logs else None
 
 
-def read_log(spark: SparkSession, table: str) -> DataFrame | None:
-    """All rows of a table with their batch column, or None before the first batch."""
-    return _read_parts(spark, table, live_folders(spark, table))
+def read_log(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
+    """All rows of a table, or those of the batches before a given one, with their batch column; None if no batch was written."""
+    return _read_parts(spark, table, [part for part in live_folders(spark, table) if before is None or part[1] < before])
 
 
 def merge_batches(spark: SparkSession, table: str, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
