@@ -8,7 +8,7 @@ that hold that record are compared.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficsentry.session import materialize
@@ -34,16 +34,20 @@ def redundant_files(rows: DataFrame, columns: list[str], name: str = "file_name"
     files = materialize(
         prints.join(prints.groupBy(*same).agg(F.min(name).alias("first")), same).select(name, "records", "first"), "file-sets")
 
-    # From here on each distinct set stands for all its files.
-    sets = files.where(F.col(name) == F.col("first")).select("first", "records")
-    held = records.join(sets, F.col(name) == F.col("first")).select("first", "records", "record")
-    common = held.groupBy("record").agg(F.count(F.lit(1)).alias("files"))
-    rarest = held.join(common, "record").groupBy("first", "records").agg(F.min(F.struct("files", "record")).alias("rarest")).where("rarest.files > 1")
-    holders = held.select(F.col("first").alias("other"), F.col("records").alias("other_records"), "record")
-    pairs = rarest.select("first", "records", F.col("rarest.record").alias("record")).join(holders, "record").where("other_records > records").drop("record")
+    # From here on each distinct set stands for all its files, under a number. Sets, rarest records and pairs are few beside
+    # all records. They are written first: knowing their size, Spark need not shuffle the records to look them up.
+    sets = materialize(files.where(F.col(name) == F.col("first")).select("first", "records", F.monotonically_increasing_id().alias("set")), "distinct-sets")
+    held = records.join(sets, F.col(name) == F.col("first")).select("set", "record")
+    common = held.withColumn("files", F.count(F.lit(1)).over(Window.partitionBy("record")))
+    rarest = materialize(common.groupBy("set").agg(F.min(F.struct("files", "record")).alias("rarest")).where("rarest.files > 1"), "rarest-records")
+    holders = held.withColumnRenamed("set", "other")
+    sizes = sets.select(F.col("set").alias("other"), F.col("first").alias("other_first"), F.col("records").alias("other_records"))
+    pairs = materialize(
+        rarest.select("set", F.col("rarest.record").alias("record")).join(holders, "record").drop("record")
+        .join(sets, "set").join(sizes, "other").where("other_records > records"), "set-pairs")
     shared = (
-        pairs.join(held.select("first", "record"), "first").join(holders.select("other", "record"), ["other", "record"])
-        .groupBy("first", "records", "other", "other_records").agg(F.count(F.lit(1)).alias("shared")).where("shared = records"))
-    largest = shared.groupBy("first").agg(F.min(F.struct((-F.col("other_records")).alias("size"), "other")).alias("cover"))
+        held.join(pairs.select("set", "other"), "set").join(holders.join(pairs.select("other").distinct(), "other", "left_semi"), ["other", "record"])
+        .groupBy("set", "other").agg(F.count(F.lit(1)).alias("shared")).join(pairs, ["set", "other"]).where("shared = records"))
+    largest = shared.groupBy("first").agg(F.min(F.struct((-F.col("other_records")).alias("size"), F.col("other_first").alias("other"))).alias("cover"))
     covered = files.join(largest, "first", "left").withColumn("covered_by", F.coalesce("cover.other", F.when(F.col(name) != F.col("first"), F.col("first"))))
     return covered.where("covered_by IS NOT NULL").select(name, "covered_by", "records", F.col("cover").isNull().alias("same"))
