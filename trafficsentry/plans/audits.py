@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficsentry.functions import is_decimal_text, truncate_to_hour
+from trafficsentry.functions import hour_number, is_decimal_text
 from trafficsentry.operators import clean, enrich, rollup, scoring
 from trafficsentry.plans import detection
 from trafficsentry.plans.landing import client_types_of
@@ -129,16 +129,18 @@ def start_time_failures(spark: SparkSession, folder: str) -> DataFrame:
 def session_split_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions spread over several files, hours, subscribers or switches."""
     c = detection.cleaned(SessionTables(spark, folder)).where(F.col("IdSession").isNotNull())
-    # Lines of the same file, hour, subscriber and switch collapse before the distinct counts multiply rows.
-    places = c.groupBy("IdSession", "file_name", truncate_to_hour(F.col("TurnOn")).alias("hour"), "IdSubscriber", "IdPSX").agg(
-        F.count(F.lit(1)).alias("n"))
-    agg = places.groupBy("IdSession").agg(
-        F.sum("n").alias("lines"),
-        F.count_distinct("file_name").alias("files"),
-        F.count_distinct("hour").alias("hours"),
-        F.count_distinct("IdSubscriber").alias("subscribers"),
-        F.count_distinct("IdPSX").alias("switches"),
-    )
+    # Each line gives one short row for each thing that is counted; equal ones collapse before the shuffle. Two hashes stand
+    # for a file's name, so that no row carries texts.
+    one = lambda what, value, more: F.struct(F.lit(what).alias("what"), value.cast("bigint").alias("value"), more.alias("more"))
+    name, none = F.col("file_name"), F.lit(0).cast("bigint")
+    values = c.select("IdSession", F.inline(F.array(
+        one(0, F.when(name.isNotNull(), F.xxhash64(name)), F.xxhash64(F.lit("second"), name)),
+        one(1, hour_number(F.col("TurnOn")), none), one(2, F.col("IdSubscriber"), none), one(3, F.col("IdPSX"), none))))
+    distinct = values.groupBy("IdSession", "what", "value", "more").agg(F.count(F.lit(1)).alias("n"))
+    number = lambda what: F.count_if((F.col("what") == what) & F.col("value").isNotNull())
+    agg = distinct.groupBy("IdSession").agg(
+        F.sum(F.when(F.col("what") == 0, F.col("n"))).alias("lines"),
+        number(0).alias("files"), number(1).alias("hours"), number(2).alias("subscribers"), number(3).alias("switches"))
     return agg.where(
         (F.col("files") > 1) | (F.col("hours") > 1) | (F.col("subscribers") > 1) | (F.col("switches") > 1)
     ).select("IdSession", "lines", "files", "hours", "subscribers", "switches")
