@@ -171,3 +171,11 @@ def test_nearest_ids(spark):
     lost = {"c07-1 ": (0, 1, "c07-1"), "C07-3": (1, 3, None), "c7-1": (1, 1, "c07-1"), "c07-12": (1, 3, None), "": (1, 1, "x"), "ba": (None, 0, None), "b": (1, 3, None), "öb": (1, 2, None)}
     ids = lambda texts: spark.createDataFrame([(t,) for t in texts], "Id string")
     assert {r.Id: (r.distance, r.candidates, r.likely_id) for r in id_repair.nearest_ids(ids(lost), ids(known), "Id").collect()} == lost
+
+
+def test_ids_filed_under_their_neighbours_are_not_sent_to_every_task(spark, scratch_dir, capsys):
+    spark.createDataFrame([("c07-1",), ("c07-2",)], "Id string").write.parquet(f"{scratch_dir}/ids")
+    ids = spark.read.parquet(f"{scratch_dir}/ids")
+    id_repair.nearest_ids(ids, ids, "Id").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [neighbour" in plan and "BroadcastHashJoin [neighbour" not in plan

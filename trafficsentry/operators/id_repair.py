@@ -32,7 +32,8 @@ def nearest_ids(lost: DataFrame, known: DataFrame, column: str) -> DataFrame:
     """
     filed = lambda ids, name: ids.select(
         F.col(column).alias(name), comparable_id(F.col(column)).alias(f"{name}_text")).withColumn("neighbour", F.explode(deletion_neighbours(F.col(f"{name}_text"))))
-    pairs = filed(lost, "lost").join(filed(known, "known"), "neighbour").select("lost", "known", F.levenshtein("lost_text", "known_text").alias("distance"))
+    # Spark judges the filed ids by the size of the ids alone, and would send all of them to every task.
+    pairs = filed(lost, "lost").join(filed(known, "known").hint("merge"), "neighbour").select("lost", "known", F.levenshtein("lost_text", "known_text").alias("distance"))
     close = pairs.where("distance <= 1").distinct().groupBy("lost", "distance").agg(F.count(F.lit(1)).alias("candidates"), F.min("known").alias("one"))
     nearest = close.groupBy("lost").agg(F.min(F.struct("distance", "candidates", "one")).alias("best"))
     return lost.join(nearest, F.col(column) == F.col("lost"), "left").select(
