@@ -42,7 +42,7 @@ def test_reading_takes_few_folders_however_many_batches(spark, scratch_dir):
 def test_earlier_batches_are_read_without_a_repeated_one(spark, scratch_dir):
     table = f"{scratch_dir}/numbers"
     write_numbers(spark, table, range(10))
-    assert {r.batch for r in log_tables.read_log(spark, table, before=9).select("batch").distinct().collect()} == {7, 8}
+    assert {r.batch for r in log_tables.read_log(spark, table, before=9).select("batch").distinct().collect()} == {6, 7, 8}
     assert log_tables.read_log(spark, f"{scratch_dir}/one", before=0) is None
 
 
