@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_bag
-from trafficsentry.operators import clean, rollup, scoring
+from trafficsentry.operators import clean, enrich, rollup, scoring
 from trafficsentry.sources.tables import SwitchCatalog
 from trafficsentry.streaming import jobs, log_tables
 
@@ -81,3 +81,25 @@ def test_streamed_rollup_and_scores_equal_the_batch_jobs(spark, landed, scratch_
 
     jobs.run_rescoring(spark, folder, catalog, f"{scratch_dir}/live", f"{scratch_dir}/live-chk", files_per_batch=2)
     assert_same_bag(jobs.read_scored(spark, f"{scratch_dir}/live").toPandas(), scoring.score_sessions(hourly).toPandas(), scoring.SCORED_COLUMNS)
+
+
+def test_a_late_line_rescores_only_the_hours_it_bears_on(spark, scratch_dir):
+    """Hour 5 arrives late and joins the streaks around it, up to the unflagged hour 12; a later line unflags hour 3."""
+    line = lambda hour, up, down, day=1: ("psx_1_a.csv", 100 + hour, 7, f"0{day}-03-2024 {hour:02}:05:00", str(up), str(down), datetime(2024, 3, 5))
+    first = [line(hour, 9 if hour != 12 else 0, 1, day) for day in (1, 2) for hour in range(20) if (day, hour) != (1, 5)]
+    folder, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    for lines in (first, [line(5, 9, 1)], [line(3, 0, 99)]):
+        spark.createDataFrame(lines, jobs.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    catalog = SwitchCatalog.from_frame(spark.createDataFrame([(1, "1", ",", "%d-%m-%Y %H:%M:%S")], "Id int, PSX string, Delimiter string, DateFormat string"))
+    directory = spark.createDataFrame([(7, "client", "P", 1, True)], "IdSubscriber bigint, UID string, Type string, IdPlan int, TurnOn boolean")
+    jobs.run_rescoring(spark, folder, catalog, out, f"{scratch_dir}/chk", directory, min_streak=3, files_per_batch=1)
+
+    written = log_tables.read_log(spark, f"{out}/scored").groupBy("batch").agg(F.sort_array(F.collect_set(F.hour("hour"))).alias("hours"), F.count("*").alias("n"))
+    assert {r.batch: (r.hours, r.n) for r in written.collect()} == {0: ([*range(20)], 39), 1: ([*range(5, 13)], 8), 2: ([*range(3, 13)], 10)}
+    scored = scoring.score_sessions(rollup.hourly_rollup(clean.clean_session_records(spark.read.parquet(folder), catalog)), min_streak=3)
+    assert_same_bag(jobs.read_scored(spark, out).toPandas(), scored.toPandas(), scoring.SCORED_COLUMNS)
+    alerts = scored.where("Hacked").groupBy("IdSubscriber", F.col("hour").cast("date").alias("day")).agg(
+        F.min("hour").alias("first_hour"), F.count("*").alias("flagged_groups"), F.sum("Traffic").alias("flagged_traffic"))
+    assert_same_bag(jobs.read_alerts(spark, out).toPandas(), alerts.toPandas(), alerts.columns)
+    report = enrich.attach_report(scored.where("Hacked_long"), directory)
+    assert_same_bag(jobs.read_report(spark, out).toPandas(), report.toPandas(), enrich.REPORT_COLUMNS)

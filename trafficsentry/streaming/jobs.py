@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trafficsentry import DEFAULT_MIN_STREAK, DEFAULT_THRESHOLD
-from trafficsentry.functions import truncate_to_hour
+from trafficsentry.functions import hour_number, truncate_to_hour
 from trafficsentry.operators import clean, enrich, lateness, rollup, scoring
 from trafficsentry.operators.rollup import GROUP_KEYS
 from trafficsentry.session import materialize
@@ -17,6 +17,8 @@ LINE_SCHEMA = (
     "file_name string, IdSession bigint, IdSubscriber bigint, StartSession string, "
     "UpTx string, DownTx string, landed_at timestamp"
 )
+HOUR_SCHEMA = ("IdSubscriber bigint, hour timestamp_ntz, batch bigint, next_streak bigint, flagged_groups bigint, "
+               "flagged_traffic double, rescored boolean")
 LINE_COLUMNS = ["file_name", "IdSession", "IdSubscriber", "StartSession", "UpTx", "DownTx"]
 
 
@@ -179,53 +181,92 @@ def read_distinct_lines(spark: SparkSession, out: str) -> DataFrame:
     return spark.createDataFrame([], ", ".join(LINE_SCHEMA.split(", ")[:6])) if log is None else log.select(*LINE_COLUMNS)
 
 
+def _hours_around(stored: DataFrame, groups: DataFrame) -> DataFrame:
+    """Stored hours that new groups have a bearing on, with the batch that scored them last and what scoring needs of them.
+
+    rescored marks those to score again: hours with new groups, the next active hour of each, whose gap may differ, and
+    the hours that carry its streak on. The others come before a rescored hour or hold flagged groups of the same day.
+    """
+    known = stored.where("next_streak is not null").select("IdSubscriber", "hour", "batch", *scoring.HOUR_COLUMNS, F.lit(False).alias("new"))
+    new = groups.select("IdSubscriber", "hour", F.lit(True).alias("new"))
+    hours = (
+        known.unionByName(new, allowMissingColumns=True).repartition("IdSubscriber").groupBy("IdSubscriber", "hour")
+        .agg(F.max(F.struct("batch", *scoring.HOUR_COLUMNS)).alias("state"), F.max("new").alias("new"))
+        .select("IdSubscriber", "hour", "state.*", "new")
+    )
+    timeline = Window.partitionBy("IdSubscriber").orderBy("hour")
+    number = hour_number(F.col("hour"))
+    goes_on = F.lag("new").over(timeline) | ((number - F.lag(number).over(timeline) == 1) & (F.lag("next_streak").over(timeline) > 1))
+    hours = hours.withColumn("last_new", F.max(F.when(F.col("new"), number)).over(timeline)).withColumn(
+        "last_break", F.when(~F.coalesce(goes_on, F.lit(False)), number)).withColumn("last_break", F.max("last_break").over(timeline))
+    hours = hours.withColumn("rescored", F.coalesce(F.col("last_new") >= F.col("last_break"), F.lit(False)))
+    same_day = Window.partitionBy("IdSubscriber", F.col("hour").cast("date"))
+    return (
+        hours.withColumn("before", F.lead("rescored").over(timeline)).withColumn("day_rescored", F.max("rescored").over(same_day))
+        .where(F.col("batch").isNotNull() & (F.col("rescored") | F.col("before") | (F.col("day_rescored") & (F.col("flagged_groups") > 0))))
+        .select("IdSubscriber", "hour", "batch", *scoring.HOUR_COLUMNS, "rescored")
+    )
+
+
 def run_rescoring(spark: SparkSession, landing: str, catalog: SwitchCatalog, out: str, checkpoint: str,
                   directory: DataFrame | None = None, threshold: float = DEFAULT_THRESHOLD,
                   min_streak: int = DEFAULT_MIN_STREAK, files_per_batch: int = 8, every: str | None = None):
     """Keep the scored table, daily alerts and (with a directory) the report current.
 
-    Each batch adds its partial sums to <out>/rollup, then rescores every
-    subscriber it touched over that subscriber's whole merged history - a late
-    line can change a ratio and every later streak - and writes the rescored
-    rows to <out>/scored. Alerts per (subscriber, day) of the touched days go to
-    <out>/alerts, with a marker row when a day no longer has any; report rows
-    of rescored subscribers go to <out>/report.
+    Each batch adds its partial sums to <out>/rollup, then rescores the hours of
+    a subscriber that it touched and those whose gap or streak depends on them -
+    a late line can change a ratio and every later streak - and writes all rows
+    of these hours to <out>/scored. Alerts per (subscriber, day) of the rescored
+    hours go to <out>/alerts, with a marker row when a day no longer has any;
+    report rows of the rescored hours go to <out>/report.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = rollup.hourly_rollup(_clean_batch(batch, catalog))
-        _write_sums(spark, delta, f"{out}/rollup", batch_id)
-        log = read_log(spark, f"{out}/rollup").where(F.col("batch") <= batch_id)
-        touched = log.where(F.col("batch") == batch_id).select("IdSubscriber").distinct()
-        history = rollup.merge_rollups(log.drop("batch").join(touched, "IdSubscriber", "left_semi"))
-        scored = scoring.score_sessions(history, threshold, min_streak)
-        write_batch(scored, f"{out}/scored", batch_id)
-        merge_batches(spark, f"{out}/scored", batch_id, lambda log: latest_rows(log, ["IdSubscriber"]))
+        _write_sums(spark, rollup.hourly_rollup(_clean_batch(batch, catalog)), f"{out}/rollup", batch_id)
+        groups = read_log(spark, f"{out}/rollup").where(F.col("batch") == batch_id).select(*rollup.ROLLUP_COLUMNS)
+        # A repeated batch must not meet its own first attempt.
+        stored = read_log(spark, f"{out}/scored", before=batch_id)
+        if stored is None:
+            around = spark.createDataFrame([], HOUR_SCHEMA)
+        else:
+            around = materialize(_hours_around(stored, groups), "hours-around")
+            # Narrow and written first: knowing how few these hours are, Spark need not shuffle the stored rows to find theirs.
+            keys = materialize(around.where("rescored").select("IdSubscriber", "hour", "batch"), "hours-to-rescore")
+            again = stored.join(keys, ["IdSubscriber", "hour", "batch"], "left_semi")
+            groups = groups.unionByName(again.select(*rollup.ROLLUP_COLUMNS))
+        # No group lacks these. Said here, it holds for both uses of the groups in scoring, so that they are shuffled once.
+        groups = groups.where("IdSubscriber is not null and hour is not null")
+        groups = rollup.merge_rollups(groups.repartition("IdSubscriber", "hour"))
+        others = around.where("not rescored")
+        write_batch(scoring.score_sessions(groups, threshold, min_streak, others), f"{out}/scored", batch_id)
+        merge_batches(spark, f"{out}/scored", batch_id, lambda log: latest_rows(log, ["IdSubscriber", "hour"]))
         scored = read_log(spark, f"{out}/scored").where(F.col("batch") == batch_id).drop("batch")
-        days = (log.where(F.col("batch") == batch_id)
-                .select("IdSubscriber", F.col("hour").cast("date").alias("day")).distinct())
+        hours = scored.where("next_streak is not null").withColumn("rescored", F.lit(True))
+        columns = ["IdSubscriber", "hour", "flagged_groups", "flagged_traffic", "rescored"]
         alerts = (
-            scored.withColumn("day", F.col("hour").cast("date")).join(days, ["IdSubscriber", "day"], "right")
-            .groupBy("IdSubscriber", "day")
+            hours.select(*columns).unionByName(others.select(*columns))
+            .groupBy("IdSubscriber", F.col("hour").cast("date").alias("day"))
             .agg(
-                F.min(F.when(F.col("Hacked"), F.col("hour"))).alias("first_hour"),
-                F.count_if(F.coalesce(F.col("Hacked"), F.lit(False))).alias("flagged_groups"),
-                F.sum(F.when(F.col("Hacked"), F.col("Traffic"))).alias("flagged_traffic"),
+                F.min(F.when(F.col("flagged_groups") > 0, F.col("hour"))).alias("first_hour"),
+                F.sum("flagged_groups").alias("flagged_groups"),
+                F.sum("flagged_traffic").alias("flagged_traffic"),
+                F.max("rescored").alias("rescored"),
             )
+            .where("rescored").drop("rescored")
         )
         write_batch(alerts, f"{out}/alerts", batch_id)
         if directory is not None:
-            groups = scored.where("Hacked_long")
-            report = enrich.attach_report(groups, directory, keep=["IdSubscriber", "hour", "IdSession", "IdPSX"])
+            report = enrich.attach_report(scored.where("Hacked_long"), directory, keep=["IdSubscriber", "hour", "IdSession", "IdPSX"])
             write_batch(report, f"{out}/report", batch_id)
 
     return _run(line_stream(spark, landing, files_per_batch), checkpoint, handle, every)
 
 
 def read_scored(spark: SparkSession, out: str) -> DataFrame:
-    """The current scored table: each subscriber's rows from its latest rescoring."""
+    """The current scored table: the rows of each subscriber's hours from their latest rescoring."""
     log = read_log(spark, f"{out}/scored")
-    return latest_per_key(log, ["IdSubscriber"]).select(*scoring.SCORED_COLUMNS)
+    latest = F.max("batch").over(Window.partitionBy("IdSubscriber", "hour"))
+    return log.withColumn("latest", latest).where("batch = latest").select(*scoring.SCORED_COLUMNS)
 
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
@@ -238,11 +279,9 @@ def read_alerts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_report(spark: SparkSession, out: str) -> DataFrame:
-    """The current report: report rows of each subscriber's latest rescoring."""
-    report = read_log(spark, f"{out}/report")
-    scored = read_log(spark, f"{out}/scored")
-    markers = scored.select("IdSubscriber", "batch").distinct()
-    current = latest_per_key(report, ["Id"], markers.withColumnRenamed("IdSubscriber", "Id"))
+    """The current report: report rows of the latest rescoring of each subscriber's hours."""
+    hours = read_log(spark, f"{out}/scored").where("next_streak is not null")
+    current = latest_per_key(read_log(spark, f"{out}/report"), ["IdSubscriber", "hour"], hours)
     return current.select(*enrich.REPORT_COLUMNS)
 
 

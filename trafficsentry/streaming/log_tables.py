@@ -26,7 +26,7 @@ MERGED = 8
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={int(batch_id)}")
+    df.write.mode("overwrite").option("compression", "zstd").parquet(f"{table.rstrip('/')}/batch={int(batch_id)}")
 
 
 def _parts(spark: SparkSession, table: str) -> list[tuple[int, int, str]]:
@@ -85,7 +85,7 @@ def merge_batches(spark: SparkSession, table: str, batch_id: int, merge: Callabl
         first, last = batch_id - size, batch_id - 1
         parts = [part for part in live_folders(spark, table) if first <= part[0] and part[1] <= last]
         if len(parts) > 1:
-            merge(_read_parts(spark, table, parts)).write.parquet(f"{table.rstrip('/')}/segment-{first}-{last}-{uuid.uuid4().hex}")
+            merge(_read_parts(spark, table, parts)).write.option("compression", "zstd").parquet(f"{table.rstrip('/')}/segment-{first}-{last}-{uuid.uuid4().hex}")
         size *= MERGED
 
 
