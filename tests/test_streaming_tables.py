@@ -61,18 +61,16 @@ def test_a_merge_cut_short_or_repeated_changes_nothing(spark, scratch_dir):
 
 
 def test_stored_rows_are_looked_up_without_shuffling_the_others(spark):
-    """Also when the keys are too many to broadcast: an exact join then gets all matching rows and hardly any others."""
+    """Also when the keys are too many to broadcast: the rows are thinned out first, then joined exactly."""
     numbered = lambda rows: rows.select(F.col("id").alias("a"), (F.col("id") % 97 - 50).alias("b"))
-    rows, keys = numbered(spark.range(200_000)), numbered(spark.range(0, 400_000, 100)).union(numbered(spark.range(10)))
+    rows, keys = numbered(spark.range(200_000)), numbered(spark.range(0, 400_000, 100))
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        found = log_tables.likely_matches(rows, keys, ["a", "b"])
+        found = log_tables.matching_rows(rows, keys, ["a", "b"])
         plan = found._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
-        assert found.columns == ["a", "b"]
-        assert found.join(keys, ["a", "b"], "left_semi").count() == 2009
-        assert 2009 <= found.count() < 2300
+        assert 0 <= plan.find("SortMergeJoin") < plan.find("Exchange hashpartitioning(a") < plan.find("BroadcastHashJoin")
+        assert sorted(r.a for r in found.collect()) == [*range(0, 200_000, 100)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 

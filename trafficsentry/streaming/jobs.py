@@ -11,7 +11,7 @@ from trafficsentry.operators import clean, enrich, lateness, rollup, scoring
 from trafficsentry.operators.rollup import GROUP_KEYS
 from trafficsentry.session import materialize
 from trafficsentry.sources.tables import SwitchCatalog
-from trafficsentry.streaming.log_tables import latest_per_key, latest_rows, likely_matches, merge_batches, read_log, write_batch
+from trafficsentry.streaming.log_tables import latest_per_key, latest_rows, matching_rows, merge_batches, read_log, write_batch
 
 LINE_SCHEMA = (
     "file_name string, IdSession bigint, IdSubscriber bigint, StartSession string, "
@@ -233,8 +233,7 @@ def run_rescoring(spark: SparkSession, landing: str, catalog: SwitchCatalog, out
             scored_last = ["IdSubscriber", "hour", "batch"]
             # Narrow and written first: knowing how few these hours are, Spark may broadcast them.
             keys = materialize(around.where("rescored").select(*scored_last), "hours-to-rescore")
-            # If they are too many for that, the join shuffles stored rows, but hardly any that stay as they are.
-            again = likely_matches(stored.select(*rollup.ROLLUP_COLUMNS, "batch"), keys, scored_last).join(keys, scored_last, "left_semi")
+            again = matching_rows(stored.select(*rollup.ROLLUP_COLUMNS, "batch"), keys, scored_last)
             groups = groups.unionByName(again.select(*rollup.ROLLUP_COLUMNS))
         # No group lacks these. Said here, it holds for both uses of the groups in scoring, so that they are shuffled once.
         groups = groups.where("IdSubscriber is not null and hour is not null")

@@ -100,17 +100,19 @@ def latest_rows(log: DataFrame, keys: list[str], marker_log: DataFrame | None =
     return log.join(latest, keys + ["batch"], "inner")
 
 
-def likely_matches(rows: DataFrame, keys: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows whose columns may equal those of a key: all that do, and a few others.
+def matching_rows(rows: DataFrame, keys: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows that equal one of the keys, which must be distinct, in all these columns.
 
     Each key sets one of 16 million bits. These can be broadcast however many keys there are, so
-    that an exact join after this one shuffles few rows that match nothing.
+    that the exact join shuffles few rows that match nothing.
     """
     code = F.xxhash64(*columns)
     word, place = F.shiftright(code, 46), code.bitwiseAND(F.lit(63)).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
     bits = keys.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
-    return rows.withColumn("_word", word).join(F.broadcast(bits), "_word").where(F.getbit("_bits", place) == 1).drop("_word", "_bits")
+    likely = rows.withColumn("_word", word).join(F.broadcast(bits), "_word").where(F.getbit("_bits", place) == 1)
+    # No semi join: Spark would move it before the look-up of the bits.
+    return likely.drop("_word", "_bits").join(keys.select(*columns), columns)
 
 
 def latest_per_key(log: DataFrame, keys: list[str], marker_log: DataFrame | None = None) -> DataFrame:
